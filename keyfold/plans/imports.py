@@ -191,3 +191,114 @@ def reset_and_import(spark: SparkSession, base_dir: str, upload_id: int | None =
     merge_into_store(store, imp.single_upload_order(spark, upload_id), feed_rows,
                      job=f"import {upload_id}")
     return store.read()
+
+
+# Reference SQL (DuckDB, tables as views) for the single-upload jobs with the
+# default upload (the smallest upload id with records) and the per-upload
+# summaries.  The sequential run has no SQL form; it is tested against a
+# row-by-row model instead.
+_U = "(SELECT min(upload_id) FROM feed_rows)"
+_RECORDS = """(SELECT upload_id, line_no, any_value(fields) AS fields
+               FROM feed_rows GROUP BY upload_id, line_no)"""
+_THREE = f"""(SELECT upload_id, line_no, fields[1] AS name, fields[2] AS sku,
+                     fields[3] AS description, lower(fields[2]) AS key
+              FROM {_RECORDS} WHERE len(fields) = 3)"""
+_WINNERS = f"""(SELECT upload_id, key, line_no, name, sku, description, n FROM (
+                  SELECT *, row_number() OVER (PARTITION BY upload_id, key ORDER BY line_no) AS rn,
+                         count(*) OVER (PARTITION BY upload_id, key) AS n
+                  FROM {_THREE}) WHERE rn = 1)"""
+_WU = f"(SELECT * FROM {_WINNERS} WHERE upload_id = {_U})"
+_LAST_ID = "(SELECT coalesce(max(id), 0) FROM products)"
+_STATUS = f"""(SELECT r.upload_id,
+     count(*) FILTER (WHERE len(fields) > 0) AS total,
+     bool_or(len(fields) NOT IN (0, 3)) AS bad_width,
+     bool_or(len(fields) = 3 AND fields[2] IS NULL) AS null_sku,
+     coalesce((SELECT bool_or(w.name IS NULL) FROM {_WINNERS} w
+               WHERE w.upload_id = r.upload_id), false) AS null_name
+   FROM {_RECORDS} r GROUP BY r.upload_id)"""
+
+DEDUPE_FEED_BY_KEY_SQL = f"SELECT * FROM {_WINNERS}"
+
+SELECT_NEW_SQL = f"""
+SELECT key, line_no, name, sku, description FROM {_WU} w
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE lower(p.sku) = w.key)
+"""
+
+UPDATE_MATCHED_SQL = f"""
+SELECT p.id,
+       CASE WHEN w.key IS NOT NULL THEN w.sku ELSE p.sku END AS sku,
+       CASE WHEN w.key IS NOT NULL THEN w.name ELSE p.name END AS name,
+       CASE WHEN w.key IS NOT NULL THEN w.description ELSE p.description END AS description,
+       p.active, w.key IS NOT NULL AS matched
+FROM products p LEFT JOIN {_WU} w ON lower(p.sku) = w.key
+"""
+
+INSERT_NEW_PRODUCTS_SQL = f"""
+SELECT {_LAST_ID} + row_number() OVER (ORDER BY key) AS id, sku, name, description,
+       true AS active
+FROM {_WU} w
+WHERE key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE lower(p.sku) = w.key)
+"""
+
+IMPORT_PREVIEW_SQL = f"""
+WITH j AS (
+  SELECT w.key, p.id AS old_id, p.sku AS old_sku, p.name AS old_name,
+         p.description AS old_description, w.sku AS new_sku, w.name AS new_name,
+         w.description AS new_description
+  FROM {_WU} w LEFT JOIN products p ON lower(p.sku) = w.key WHERE w.key IS NOT NULL)
+SELECT key, CASE WHEN old_id IS NULL THEN 'create' ELSE 'update' END AS action,
+       coalesce(old_id, {_LAST_ID} + row_number() OVER (
+         PARTITION BY old_id IS NULL ORDER BY key)) AS id,
+       old_sku, old_name, old_description, new_sku, new_name, new_description,
+       CASE WHEN old_id IS NULL THEN true ELSE
+         new_sku IS DISTINCT FROM old_sku OR new_name IS DISTINCT FROM old_name
+         OR new_description IS DISTINCT FROM old_description END AS changed
+FROM j
+"""
+
+IMPORT_SUMMARY_SQL = f"""
+WITH a AS (SELECT upload_id FROM uploads WHERE lower(file_name) LIKE '%.csv'),
+hits AS (SELECT w.upload_id, count(*) FILTER (WHERE p.id IS NOT NULL) AS updated,
+                count(*) AS keys
+         FROM {_WINNERS} w LEFT JOIN products p ON lower(p.sku) = w.key
+         WHERE w.key IS NOT NULL GROUP BY w.upload_id),
+s AS (SELECT a.upload_id, coalesce(st.bad_width OR st.null_sku OR st.null_name, false) AS failed,
+             coalesce(st.total, 0) AS total,
+             coalesce(h.updated, 0) AS updated, coalesce(h.keys, 0) AS keys
+      FROM a LEFT JOIN {_STATUS} st USING (upload_id) LEFT JOIN hits h USING (upload_id))
+SELECT upload_id, CASE WHEN failed THEN 'FAILURE' ELSE 'SUCCESS' END AS status,
+       CASE WHEN NOT failed THEN total END AS total,
+       CASE WHEN NOT failed THEN updated END AS updated,
+       CASE WHEN NOT failed THEN keys - updated END AS created
+FROM s
+"""
+
+IMPORT_PROGRESS_SQL = f"""
+SELECT upload_id,
+       CASE WHEN total = 0 THEN 0 ELSE CAST(trunc(updated / total * 100) AS INTEGER) END AS after_update,
+       CASE WHEN total = 0 THEN 100 ELSE CAST(trunc((updated + created) / total * 100) AS INTEGER) END AS final
+FROM ({IMPORT_SUMMARY_SQL}) WHERE status = 'SUCCESS'
+"""
+
+_MERGED_U = f"""(
+  WITH st AS (SELECT coalesce((SELECT bad_width OR null_sku OR null_name FROM {_STATUS}
+                               WHERE upload_id = {_U}), false) AS failed),
+  upd AS (SELECT p.id,
+                 CASE WHEN w.key IS NOT NULL THEN w.sku ELSE p.sku END AS sku,
+                 CASE WHEN w.key IS NOT NULL THEN w.name ELSE p.name END AS name,
+                 CASE WHEN w.key IS NOT NULL THEN w.description ELSE p.description END AS description,
+                 p.active
+          FROM products p LEFT JOIN {_WU} w ON lower(p.sku) = w.key),
+  ins AS ({INSERT_NEW_PRODUCTS_SQL})
+  SELECT * FROM upd WHERE NOT (SELECT failed FROM st)
+  UNION ALL SELECT * FROM ins WHERE NOT (SELECT failed FROM st)
+  UNION ALL SELECT id, sku, name, description, active FROM products WHERE (SELECT failed FROM st))"""
+
+IMPORT_MERGE_SQL = f"SELECT id, sku, name, description, active FROM {_MERGED_U}"
+
+IMPORT_THEN_LIST_SQL = rf"""
+SELECT sku, name, description, active, id FROM {_MERGED_U}
+WHERE active AND (sku ILIKE '%steel%' ESCAPE '\' OR name ILIKE '%steel%' ESCAPE '\'
+                  OR description ILIKE '%steel%' ESCAPE '\')
+ORDER BY id DESC LIMIT 20
+"""

@@ -126,3 +126,82 @@ def approx_delivery_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per endpoint URL: approximate median and 95th percentile latency."""
     return D.delivery_latency(table(spark, base_dir, "deliveries"),
                               table(spark, base_dir, "replies"))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs with a set-based
+# statement.  The request-log replays are tested against a row-by-row model.
+_URL_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([A-Za-z0-9.\-]+)(:[0-9]+)?([/?#].*)?$"
+
+VALIDATE_URLS_SQL = f"""
+WITH u AS (SELECT DISTINCT url FROM webhook_requests WHERE url IS NOT NULL),
+p AS (SELECT url,
+        regexp_matches(url, '{_URL_RE}', 's') AND length(url) <= 2083
+          AND lower(regexp_extract(url, '{_URL_RE}', 1, 's')) IN ('http', 'https') AS valid,
+        lower(regexp_extract(url, '{_URL_RE}', 1, 's')) AS scheme,
+        lower(regexp_extract(url, '{_URL_RE}', 2, 's')) AS host,
+        regexp_extract(url, '{_URL_RE}', 3, 's') AS port,
+        regexp_extract(url, '{_URL_RE}', 4, 's') AS rest
+      FROM u)
+SELECT url, valid,
+  CASE WHEN valid THEN scheme || '://' || host ||
+    CASE WHEN (scheme = 'http' AND port = ':80') OR (scheme = 'https' AND port = ':443')
+         THEN '' ELSE port END ||
+    CASE WHEN starts_with(rest, '/') THEN rest ELSE '/' || rest END END AS normalized
+FROM p
+"""
+
+SUBSCRIPTIONS_BY_EVENT_SQL = """
+SELECT event, count(*) AS hooks, count(*) FILTER (WHERE enabled) AS enabled,
+       count(secret) AS with_secret
+FROM webhooks GROUP BY event
+"""
+
+DUPLICATE_WEBHOOK_SUBSCRIPTIONS_SQL = """
+SELECT url, event, list_sort(list(id)) AS ids, count(*) FILTER (WHERE enabled) AS enabled_count
+FROM webhooks GROUP BY url, event HAVING count(*) > 1
+"""
+
+LIST_WEBHOOKS_SQL = """
+SELECT id, name, url, event, enabled, secret, description FROM webhooks
+ORDER BY id DESC LIMIT 100 OFFSET 0
+"""
+
+LOOKUP_WEBHOOKS_BY_ID_SQL = """
+SELECT r.webhook_id, w.id IS NOT NULL AS found, w.name, w.url, w.event, w.enabled
+FROM (SELECT DISTINCT webhook_id FROM probes) r LEFT JOIN webhooks w ON w.id = r.webhook_id
+"""
+
+RESOLVE_PROBE_REQUESTS_SQL = r"""
+SELECT p.probe_id,
+  CASE WHEN w.id IS NULL THEN 404 WHEN NOT w.enabled THEN 400 END AS outcome,
+  CASE WHEN w.id IS NOT NULL AND w.enabled THEN w.url END AS url,
+  CASE WHEN w.id IS NOT NULL AND w.enabled THEN
+    CASE WHEN p.payload IS NULL OR regexp_matches(p.payload, '^\s*\{\s*\}\s*$')
+         THEN json_object('test', true, 'event', w.event)::VARCHAR ELSE p.payload END END AS body
+FROM probes p LEFT JOIN webhooks w ON w.id = p.webhook_id
+"""
+
+DELETE_WEBHOOKS_SQL = """
+SELECT r.webhook_id, w.id IS NOT NULL AS deleted, w.url, w.event
+FROM (SELECT DISTINCT webhook_id FROM webhook_requests
+      WHERE action = 'delete' AND webhook_id IS NOT NULL) r
+LEFT JOIN webhooks w ON w.id = r.webhook_id
+"""
+
+DELIVERY_OUTCOME_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT url, attempt, status_code FROM replies WHERE attempt BETWEEN 1 AND 4),
+o AS (SELECT url, min(attempt) FILTER (WHERE status_code IS NOT NULL) AS ok_attempt
+      FROM r GROUP BY url),
+f AS (SELECT o.url, coalesce(o.ok_attempt, 4) AS attempts, r.status_code
+      FROM o LEFT JOIN r ON r.url = o.url AND r.attempt = coalesce(o.ok_attempt, 4)),
+d AS (SELECT url, count(*) AS n FROM deliveries GROUP BY url)
+SELECT d.url, d.n AS deliveries,
+  CASE WHEN f.status_code BETWEEN 200 AND 299 THEN d.n ELSE 0 END AS ok,
+  CASE WHEN f.status_code BETWEEN 400 AND 499 THEN d.n ELSE 0 END AS client_error,
+  CASE WHEN f.status_code BETWEEN 500 AND 599 THEN d.n ELSE 0 END AS server_error,
+  CASE WHEN f.status_code IS NULL THEN d.n ELSE 0 END AS failed,
+  CASE WHEN f.status_code IS NOT NULL AND NOT (f.status_code BETWEEN 200 AND 299)
+        AND NOT (f.status_code BETWEEN 400 AND 599) THEN d.n ELSE 0 END AS other,
+  d.n * coalesce(f.attempts, 4) AS attempts
+FROM d LEFT JOIN f ON f.url = d.url
+"""
