@@ -36,7 +36,3 @@ def sf0001(data_root):
 def odd(data_root):
     # A small copy of the tables with NULLs, repeated rows and repeated keys.
     return os.path.join(data_root, "odd")
-
-
-def rows_of(spark, base_dir, name):
-    return [r.asDict() for r in spark.read.parquet(os.path.join(base_dir, f"{name}.parquet")).collect()]

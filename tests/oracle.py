@@ -41,3 +41,8 @@ def spark_rows(df):
 
 def sql_rows(con, sql):
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def rows_of(spark, base_dir, name):
+    """A project table's rows as dictionaries."""
+    return [r.asDict() for r in spark.read.parquet(os.path.join(base_dir, f"{name}.parquet")).collect()]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import rows_of
+from oracle import rows_of
 from model import Catalog, arrival, import_upload, upload_records
 from keyfold.plans import imports as P
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import rows_of
+from oracle import rows_of
 from model import replay_webhooks, url_normal
 from keyfold.plans import webhooks as P
 from keyfold.operators import delivery as D
