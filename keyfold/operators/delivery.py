@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.operators.ids import broadcast_if_small, materialize
+from keyfold.operators.ids import materialize
 
 DEFAULT_TIMEOUT_S = 10
 DEFAULT_RETRIES = 3
@@ -90,7 +90,10 @@ class RecordedTransport:
                 "attempt", "status_code", "body", "error", "latency_ms"))).alias("_answers"))
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        answers = broadcast_if_small(materialize(self.answers()))
+        # Written once; the planner broadcasts it only when its files are
+        # below the broadcast threshold, else the join shuffles (AQE splits
+        # the few hot URLs that receive most deliveries).
+        answers = materialize(self.answers())
         return (requests.join(answers, requests["url"] == answers["_reply_url"], "left")
                 .drop("_reply_url"))
 

@@ -30,8 +30,13 @@ def admitted_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def feed_records(feed_rows: DataFrame) -> DataFrame:
-    """Distinct ``(upload_id, line_no)`` records; re-deliveries are exact copies."""
-    return feed_rows.dropDuplicates(["upload_id", "line_no"])
+    """Distinct ``(upload_id, line_no)`` records.
+
+    Rows sharing ``(upload_id, line_no)`` are exact copies, so a plain
+    ``distinct`` over the three columns is the same as keeping one row per
+    pair, and it runs as a hash aggregate with a map-side combine.
+    """
+    return feed_rows.select("upload_id", "line_no", "fields").distinct()
 
 
 def shape_records(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ New catalog and webhook rows get consecutive ids after the table's last id,
 in a given order.  A ``row_number()`` over an unpartitioned window would pull
 every row into one task, so the rows are instead range-partitioned on the
 order, sorted inside each partition and checkpointed so the split is fixed.
-Each row's position inside its partition comes from the checkpointed
+Each row's position inside its partition comes from the written
 ``monotonically_increasing_id`` (partition index in the upper bits), and each
 partition's offset is the total size of the partitions before it: a table
 with one row per partition, small by construction.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.session import checkpoint_root
+from keyfold.session import checkpoint_root, work_path
 
 # Rows kept below this count may be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -30,11 +30,10 @@ def number_rows(df: DataFrame, order_by: list[Column | str], out: str = "rank",
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     pid = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(pid.alias("_pid")).count().collect()
@@ -62,6 +61,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing to the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` once as Parquet in the shared work folder.
+
+    Unlike ``checkpoint()``, which computes an uncached plan twice, this
+    computes it once; later actions scan the written files.
+    """
+    path = work_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

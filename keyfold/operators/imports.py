@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key, truncated_percent
 from keyfold.operators.feed import (FeedView, admitted_uploads, upload_status)
-from keyfold.operators.ids import broadcast_if_small, materialize, number_rows
+from keyfold.operators.ids import materialize, number_rows
 from keyfold.schemas import PRODUCT_COLUMNS
 
 
@@ -74,12 +74,13 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
     """
     if last_id is None:
         last_id = last_id_of(catalog)
-    order = materialize(order.select("upload_id", "seq"))
+    order = order.select("upload_id", "seq")
     feed = FeedView(feed_rows)
     status = materialize(upload_status(order, feed.checks).join(
         order.select("upload_id", "seq"), "upload_id"))
-    good = broadcast_if_small(status.filter("status = 'SUCCESS'")
-                              .select("upload_id", "seq"))
+    # ``status`` is written to files, so the planner sees its real size and
+    # broadcasts it only below the broadcast threshold.
+    good = status.filter("status = 'SUCCESS'").select("upload_id", "seq")
 
     # One row per successful upload and key, with the upload's position.
     held = feed.winners.filter(F.col("key").isNotNull()).join(good, "upload_id")

@@ -3,8 +3,8 @@
 Project tables are one Parquet file (or folder) per table in a base folder.
 
 ``VersionedTable`` keeps every state of a mutable table as its own Parquet
-folder, ``v=<n>``, next to a one-row marker, ``_markers/<n>``, written after
-the data.  Readers take the highest version that has a marker, so a write
+folder, ``v=<n>``, next to a small JSON marker, ``_markers/<n>.json``,
+written after the data.  Readers take the highest version that has a marker, so a write
 that fails half way leaves the previous version as the one read, and the
 folder being read is never overwritten.  The marker also stores ``last_id``
 (ids are never reused, even after deletes) and the summary of the job that
@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from keyfold.sources import hadoopfs
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,15 +29,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-_MARKER_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("data_path", T.StringType(), False),
-    T.StructField("last_id", T.LongType(), True),
-    T.StructField("job", T.StringType(), True),
-    T.StructField("summary", T.StringType(), True),
-])
-
-
 @dataclass(frozen=True)
 class Version:
     version: int
@@ -57,16 +49,17 @@ class VersionedTable:
         self.id_column = id_column
 
     # -- reading -----------------------------------------------------------
+    def _markers(self) -> str:
+        return os.path.join(self.root, "_markers")
+
     def versions(self) -> list[Version]:
-        try:
-            rows = (self.spark.read.schema(_MARKER_SCHEMA)
-                    .json(os.path.join(self.root, "_markers", "*"))
-                    .collect())
-        except AnalysisException:
-            return []
-        out = [Version(r.version, r.data_path, r.last_id, r.job,
-                       json.loads(r.summary) if r.summary else {})
-               for r in rows]
+        out = []
+        for name in hadoopfs.list_names(self.spark, self._markers()):
+            if not name.endswith(".json"):
+                continue
+            m = json.loads(hadoopfs.read_text(self.spark, os.path.join(self._markers(), name)))
+            out.append(Version(m["version"], m["data_path"], m.get("last_id"), m.get("job"),
+                               m.get("summary") or {}))
         return sorted(out, key=lambda v: v.version)
 
     def latest(self) -> Version | None:
@@ -94,32 +87,33 @@ class VersionedTable:
         if last_id is None:
             df = self.spark.read.schema(self.schema).parquet(data_path)
             last_id = _max_id(df, self.id_column)
-        return self._mark(data_path, last_id, job, summary or {})
+        prev = self.latest()
+        return self._mark((prev.version + 1) if prev else 1, data_path, last_id, job,
+                          summary or {})
 
     def write(self, df: DataFrame, last_id: int | None = None,
               job: str = "write", summary: dict | None = None) -> Version:
         """Write ``df`` as the next version.
 
-        ``last_id`` never falls: it is the larger of the given value, the
-        previous version's value and the largest id written.
+        ``last_id`` never falls: it is the larger of the given value and the
+        previous version's.  Without a given value the largest id written
+        counts too.
         """
         prev = self.latest()
         number = (prev.version + 1) if prev else 1
         data_path = os.path.join(self.root, f"v={number:08d}")
         df.select([f.name for f in self.schema.fields]).write.parquet(data_path)
-        written_max = _max_id(self.spark.read.parquet(data_path), self.id_column)
-        floor = max(int(prev.last_id or 0) if prev else 0, written_max,
-                    int(last_id or 0))
-        return self._mark(data_path, floor, job, summary or {}, number)
-
-    def _mark(self, data_path: str, last_id: int, job: str, summary: dict,
-              number: int | None = None) -> Version:
-        if number is None:
-            prev = self.latest()
-            number = (prev.version + 1) if prev else 1
-        row = (number, data_path, int(last_id), job, json.dumps(summary, sort_keys=True))
-        (self.spark.createDataFrame([row], _MARKER_SCHEMA).coalesce(1)
-         .write.json(os.path.join(self.root, "_markers", f"{number:08d}")))
+        if last_id is None:
+            last_id = _max_id(self.spark.read.parquet(data_path), self.id_column)
+        floor = max(int(prev.last_id or 0) if prev else 0, int(last_id))
+        return self._mark(number, data_path, floor, job, summary or {})
+
+    def _mark(self, number: int, data_path: str, last_id: int, job: str,
+              summary: dict) -> Version:
+        marker = {"version": number, "data_path": data_path, "last_id": int(last_id),
+                  "job": job, "summary": summary}
+        hadoopfs.write_text(self.spark, os.path.join(self._markers(), f"{number:08d}.json"),
+                            json.dumps(marker, sort_keys=True))
         return Version(number, data_path, int(last_id), job, summary)
 
 
