@@ -54,7 +54,7 @@ def table_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read()
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above with defaults.
+# Equivalent SQL (DuckDB, tables as views) for the jobs above with defaults.
 SEARCH_TEXT_SQL = r"""
 SELECT id, sku, name, description, active FROM products
 WHERE sku ILIKE '%steel%' ESCAPE '\' OR name ILIKE '%steel%' ESCAPE '\'

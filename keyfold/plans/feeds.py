@@ -69,7 +69,7 @@ def late_upload_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.late_upload_report(table(spark, base_dir, "uploads"))
 
 
-# Reference SQL (DuckDB, tables as views) for the exact reports above.
+# Equivalent SQL (DuckDB, tables as views) for the exact reports above.
 _ADMITTED = "(SELECT upload_id FROM uploads WHERE lower(file_name) LIKE '%.csv')"
 _RECORDS = """(SELECT upload_id, line_no, any_value(fields) AS fields
                FROM feed_rows GROUP BY upload_id, line_no)"""

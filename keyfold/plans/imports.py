@@ -193,7 +193,7 @@ def reset_and_import(spark: SparkSession, base_dir: str, upload_id: int | None =
     return store.read()
 
 
-# Reference SQL (DuckDB, tables as views) for the single-upload jobs with the
+# Equivalent SQL (DuckDB, tables as views) for the single-upload jobs with the
 # default upload (the smallest upload id with records) and the per-upload
 # summaries.  The sequential run has no SQL form; it is tested against a
 # row-by-row model instead.

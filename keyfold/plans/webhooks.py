@@ -128,7 +128,7 @@ def approx_delivery_latency(spark: SparkSession, base_dir: str) -> DataFrame:
                               table(spark, base_dir, "replies"))
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs with a set-based
+# Equivalent SQL (DuckDB, tables as views) for the jobs with a set-based
 # statement.  The request-log replays are tested against a row-by-row model.
 _URL_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([A-Za-z0-9.\-]+)(:[0-9]+)?([/?#].*)?$"
 
