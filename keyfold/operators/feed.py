@@ -58,58 +58,71 @@ def shape_records(records: DataFrame) -> DataFrame:
     )
 
 
-def key_winners(shaped: DataFrame) -> DataFrame:
-    """One row per upload and key: the earliest record, and the group size.
+def record_groups(shaped: DataFrame) -> DataFrame:
+    """One pass over the records: a row per upload, shape and key.
+
+    Three-field records group by ``key`` (NULL skus together) and keep the
+    earliest record as ``w``; all other records of an upload fall into one
+    group with ``three`` false, counting blanks apart.  The minimum of a
+    struct led by ``line_no`` and the counts are ordinary aggregates, so a
+    hot key is combined map-side before the shuffle.
+    """
+    w = F.min(F.when(F.col("three"), F.struct("line_no", "name", "sku", "description")))
+    return shaped.groupBy("upload_id", "three", "key").agg(
+        w.alias("w"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("blank")).alias("blank"))
+
+
+def key_winners(groups: DataFrame) -> DataFrame:
+    """One row per upload and key of three-field records: the earliest record.
 
-    Records with a NULL sku form one group with a NULL key.  The minimum of
-    a struct led by ``line_no`` is an ordinary aggregate, so a hot key is
-    combined map-side before the shuffle.
+    Columns: upload_id, key, line_no, name, sku, description, n.
     """
-    w = F.min(F.struct("line_no", "name", "sku", "description")).alias("w")
-    return (
-        shaped.filter("three")
-        .groupBy("upload_id", "key")
-        .agg(w, F.count(F.lit(1)).alias("n"))
-        .select("upload_id", "key", "w.line_no", "w.name", "w.sku",
-                "w.description", "n")
-    )
+    return groups.filter("three").select(
+        "upload_id", "key", "w.line_no", "w.name", "w.sku", "w.description", "n")
 
 
-def upload_checks(shaped: DataFrame, winners: DataFrame) -> DataFrame:
+def upload_checks(groups: DataFrame) -> DataFrame:
     """Per upload with records: counts and the first reason its import fails.
 
     Columns: upload_id, total (non-blank records), keys (distinct non-NULL
     keys), reason (NULL when the import would succeed).
     """
-    stats = shaped.groupBy("upload_id").agg(
-        F.count_if(~F.col("blank")).alias("total"),
-        F.count_if(~F.col("blank") & ~F.col("three")).alias("bad_width"),
-        F.count_if(F.col("three") & F.col("sku").isNull()).alias("null_skus"),
-    )
-    per_key = winners.groupBy("upload_id").agg(
-        F.count_if(F.col("name").isNull()).alias("null_names"),
-        F.count_if(F.col("key").isNotNull()).alias("keys"),
+    three = F.col("three")
+    per = groups.groupBy("upload_id").agg(
+        (F.sum("n") - F.sum("blank")).alias("total"),
+        F.sum(F.when(~three, F.col("n") - F.col("blank")).otherwise(0)).alias("bad_width"),
+        F.sum(F.when(three & F.col("key").isNull(), F.col("n")).otherwise(0)).alias("null_skus"),
+        F.count_if(three & F.col("w.name").isNull()).alias("null_names"),
+        F.count_if(three & F.col("key").isNotNull()).alias("keys"),
     )
     reason = (
         F.when(F.col("bad_width") > 0, F.lit(FIELD_COUNT))
         .when(F.col("null_skus") > 0, F.lit(NULL_SKU))
-        .when(F.coalesce(F.col("null_names"), F.lit(0)) > 0, F.lit(NULL_NAME))
-    )
-    return stats.join(per_key, "upload_id", "left").select(
-        "upload_id", "total",
-        F.coalesce(F.col("keys"), F.lit(0)).alias("keys"),
-        reason.alias("reason"),
+        .when(F.col("null_names") > 0, F.lit(NULL_NAME))
     )
+    return per.select("upload_id", F.col("total").cast("bigint").alias("total"),
+                      F.col("keys").cast("bigint").alias("keys"), reason.alias("reason"))
 
 
 class FeedView:
-    """The shaped records, winners and per-upload checks of a feed."""
+    """The records of a feed and, from one grouping pass, winners and checks.
+
+    ``groups`` is written once when ``materialized`` is set, so jobs that
+    need both the winners and the per-upload checks read the feed once.
+    """
 
-    def __init__(self, feed_rows: DataFrame):
+    def __init__(self, feed_rows: DataFrame, materialized: bool = False):
         self.records = feed_records(feed_rows)
         self.shaped = shape_records(self.records)
-        self.winners = key_winners(self.shaped)
-        self.checks = upload_checks(self.shaped, self.winners)
+        groups = record_groups(self.shaped)
+        if materialized:
+            from keyfold.operators.ids import materialize
+            groups = materialize(groups)
+        self.groups = groups
+        self.winners = key_winners(groups)
+        self.checks = upload_checks(groups)
 
 
 def upload_status(uploads: DataFrame, checks: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from keyfold.session import checkpoint_root, work_path
 
 # Rows kept below this count may be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# A written table below this many bytes may be broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def number_rows(df: DataFrame, order_by: list[Column | str], out: str = "rank",
@@ -69,3 +71,9 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate of ``df``: the file size for written tables."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())

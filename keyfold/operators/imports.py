@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key, truncated_percent
 from keyfold.operators.feed import (FeedView, admitted_uploads, upload_status)
-from keyfold.operators.ids import materialize, number_rows
+from keyfold.operators.ids import (DEFAULT_BROADCAST_BYTES, estimated_bytes, materialize,
+                                   number_rows)
 from keyfold.schemas import PRODUCT_COLUMNS
 
 
@@ -65,7 +66,8 @@ def single_upload_order(spark, upload_id: int) -> DataFrame:
 
 
 def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
-                last_id: int | None = None) -> ImportRun:
+                last_id: int | None = None,
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> ImportRun:
     """Apply the uploads of ``order`` (upload_id, seq) one after the other.
 
     Each upload is all or nothing; ``seq`` gives the order.  Build ``order``
@@ -75,7 +77,7 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
     if last_id is None:
         last_id = last_id_of(catalog)
     order = order.select("upload_id", "seq")
-    feed = FeedView(feed_rows)
+    feed = FeedView(feed_rows, materialized=True)
     status = materialize(upload_status(order, feed.checks).join(
         order.select("upload_id", "seq"), "upload_id"))
     # ``status`` is written to files, so the planner sees its real size and
@@ -92,13 +94,28 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
         F.count(F.lit(1)).alias("uploads"),
     )
 
+    per_key = materialize(per_key)
     current = catalog.select(*PRODUCT_COLUMNS).withColumn("key", catalog_key("sku"))
-    both = materialize(
-        current.alias("c").join(per_key.alias("k"), "key", "full_outer")
-        .select("key", "c.id", "c.sku", "c.name", "c.description", "c.active",
-                "k.first_seq", "k.first_upload", "k.last", "k.uploads"))
-
-    created = number_rows(both.filter(F.col("id").isNull()),
+    if estimated_bytes(per_key) <= broadcast_bytes:
+        # The uploads' keys fit in memory: rewrite the catalog map-side and
+        # find the matched keys with a broadcast semi join, so the catalog
+        # is never shuffled.
+        small = F.broadcast(per_key)
+        existing_rows = current.join(small, "key", "left")
+        matched = current.select("key").join(F.broadcast(per_key.select("key")), "key",
+                                             "left_semi")
+        fresh = per_key.join(matched, "key", "left_anti").select(
+            "key", F.lit(None).cast("long").alias("id"), "first_seq", "first_upload",
+            "last", "uploads")
+    else:
+        both = materialize(current.join(per_key, "key", "full_outer"))
+        existing_rows = both.filter(F.col("id").isNotNull())
+        fresh = both.filter(F.col("id").isNull())
+    both_cols = ["key", "id", "sku", "name", "description", "active", "first_seq",
+                 "first_upload", "last", "uploads"]
+    existing_rows = existing_rows.select(*both_cols)
+
+    created = number_rows(fresh.select("key", "first_seq", "first_upload", "last", "uploads"),
                           ["first_seq", "key"], out="rank")
     created = created.select(
         (F.lit(last_id) + F.col("rank")).alias("id"),
@@ -109,7 +126,7 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
         F.lit(True).alias("active"),
         F.lit(True).alias("is_new"),
     )
-    existing = both.filter(F.col("id").isNotNull()).select(
+    existing = existing_rows.select(
         "id", "key", "first_seq", "first_upload", "last", "uploads",
         F.col("sku").alias("old_sku"), F.col("name").alias("old_name"),
         F.col("description").alias("old_description"), "active",

@@ -90,3 +90,22 @@ def test_import_summary_each_alone(spark, base):
     got = {r.upload_id: (r.status, r.total, r.updated, r.created)
            for r in P.import_summary(spark, base).collect()}
     assert got == want
+
+
+def test_merge_paths_agree(spark, base):
+    """The broadcast merge and the shuffle merge give the same run."""
+    import os
+    from pyspark.sql import functions as F
+    from keyfold.operators import imports as imp
+
+    products = spark.read.parquet(os.path.join(base, "products.parquet"))
+    uploads = spark.read.parquet(os.path.join(base, "uploads.parquet"))
+    feed = spark.read.parquet(os.path.join(base, "feed_rows.parquet"))
+    small = imp.run_imports(products, imp.arrival_order(uploads), feed)
+    big = imp.run_imports(products, imp.arrival_order(uploads), feed, broadcast_bytes=0)
+    assert sorted(small.catalog.collect()) == sorted(big.catalog.collect())
+    assert sorted(small.report.collect()) == sorted(big.report.collect())
+    one = feed.agg(F.min("upload_id")).first()[0]
+    a = imp.run_imports(products, imp.single_upload_order(spark, one), feed)
+    b = imp.run_imports(products, imp.single_upload_order(spark, one), feed, broadcast_bytes=0)
+    assert sorted(a.catalog.collect()) == sorted(b.catalog.collect())
