@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators import search as S
-from keyfold.operators.constraints import catalog_violations
+from keyfold.operators.constraints import catalog_violations, require_valid_catalog
 from keyfold.plans.common import table
 from keyfold.schemas import PRODUCTS
 from keyfold.session import work_path
@@ -50,6 +50,7 @@ def table_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the catalog as a new version and read the latest version back."""
     store = VersionedTable(spark, work_path(spark, "roundtrip"), PRODUCTS)
     products = table(spark, base_dir, "products")
+    require_valid_catalog(products)
     store.write(products, job="roundtrip")
     return store.read()
 

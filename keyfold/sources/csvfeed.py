@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.files import CSV_GLOB
+from keyfold.sources import hadoopfs
 
 OK = "ok"
 FIELD_COUNT = "field_count"
@@ -121,9 +122,18 @@ def scan_csv(parsed: DataFrame) -> DataFrame:
                       F.col("fields")[2].alias("description"))
 
 
-def file_outcomes(parsed: DataFrame) -> DataFrame:
-    """One row per file: path, status, has_cr, has_bom, records (non-blank)."""
+def file_outcomes(parsed: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """One row per file: path, status, has_cr, has_bom, records (non-blank).
+
+    File scans skip zero-byte files; pass ``listing`` (a ``path`` column, see
+    :func:`list_folder`) to report those as clean files without records.
+    """
     status = parsed.filter(F.col("line_no") == 0).select("path", "status", "has_cr", "has_bom")
+    if listing is not None:
+        status = listing.select("path").join(status, "path", "left").select(
+            "path", F.coalesce("status", F.lit(OK)).alias("status"),
+            F.coalesce("has_cr", F.lit(False)).alias("has_cr"),
+            F.coalesce("has_bom", F.lit(False)).alias("has_bom"))
     counts = (parsed.filter((F.col("line_no") > 0) & (F.size("fields") > 0))
               .groupBy("path").agg(F.count(F.lit(1)).alias("records")))
     return status.join(counts, "path", "left").select(
@@ -131,6 +141,16 @@ def file_outcomes(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted files of ``folder``, zero-byte ones included: path, length, mtime.
+
+    Listing happens on the driver through the Hadoop FileSystem API, as
+    Spark's own file index does; a missing folder raises.
+    """
+    rows = hadoopfs.list_files(spark, folder, CSV_GLOB)
+    return spark.createDataFrame(rows, "path string, length long, mtime_ms long")
+
+
 def as_feed_rows(parsed: DataFrame, upload_ids: DataFrame) -> DataFrame:
     """Parsed records as ``upload_id, line_no, fields`` for the import operators.
 

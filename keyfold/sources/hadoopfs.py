@@ -49,3 +49,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def list_files(spark: SparkSession, folder: str, glob: str = "*") -> list[tuple[str, int, int]]:
+    """(path, length, modification millis) of files in ``folder`` matching ``glob``.
+
+    Raises ``FileNotFoundError`` when the folder does not exist.
+    """
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        raise FileNotFoundError(folder)
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(p, glob)
+    statuses = fs.globStatus(pattern) or []
+    return [(s.getPath().toString(), int(s.getLen()), int(s.getModificationTime()))
+            for s in statuses if s.isFile()]
