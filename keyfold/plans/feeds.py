@@ -103,7 +103,7 @@ FROM h
 
 RECORD_SHAPE_CHECK_SQL = f"""
 SELECT upload_id, count(*) AS bad_records, min(line_no) AS first_bad_line,
-       list_sort(list_distinct(list(len(fields)))) AS widths
+       list_sort(list_distinct(list(CAST(len(fields) AS INTEGER)))) AS widths
 FROM {_RECORDS}
 WHERE len(fields) NOT IN (0, 3) AND upload_id IN {_ADMITTED}
 GROUP BY upload_id
