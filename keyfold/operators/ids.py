@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from keyfold.session import checkpoint_root, work_path
 
-# Rows kept below this count may be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 # A written table below this many bytes may be broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -53,15 +51,6 @@ def number_rows(df: DataFrame, order_by: list[Column | str], out: str = "rank",
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows``.
-
-    Counting runs ``df`` once, so pass a table that is cheap to scan or already
-    materialised.  Above the bound the join stays a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` once as Parquet in the shared work folder.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyfold.operators import search as S
 from keyfold.operators.constraints import catalog_violations, require_valid_catalog

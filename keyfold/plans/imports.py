@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators import imports as imp
-from keyfold.operators.feed import FeedView, admitted_uploads
+from keyfold.operators.feed import FeedView
 from keyfold.operators.ids import materialize
 from keyfold.operators.search import list_products
 from keyfold.plans.common import catalog_store, first_upload_id, table
-from keyfold.schemas import PRODUCT_COLUMNS
 from keyfold.sources.tables import VersionedTable
 
 
