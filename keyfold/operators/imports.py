@@ -78,10 +78,11 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
         last_id = last_id_of(catalog)
     order = order.select("upload_id", "seq")
     feed = FeedView(feed_rows, materialized=True)
-    status = materialize(upload_status(order, feed.checks).join(
-        order.select("upload_id", "seq"), "upload_id"))
-    # ``status`` is written to files, so the planner sees its real size and
-    # broadcasts it only below the broadcast threshold.
+    # ``status`` is one row per upload, built from the written groups; the
+    # planner broadcasts it only when its estimated size is below the
+    # broadcast threshold.
+    status = upload_status(order, feed.checks).join(order.select("upload_id", "seq"),
+                                                    "upload_id")
     good = status.filter("status = 'SUCCESS'").select("upload_id", "seq")
 
     # One row per successful upload and key, with the upload's position.

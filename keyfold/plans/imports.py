@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import imports as imp
 from keyfold.operators.feed import FeedView
-from keyfold.operators.ids import materialize
 from keyfold.operators.search import list_products
 from keyfold.plans.common import catalog_store, first_upload_id, table
 from keyfold.sources.tables import VersionedTable
@@ -29,7 +28,7 @@ def merge_into_store(store: VersionedTable, order: DataFrame, feed_rows: DataFra
     """
     current = store.read()
     run = imp.run_imports(current, order, feed_rows, last_id=store.last_id())
-    report = materialize(run.report)
+    report = run.report
     _append_report(store, report)
     counts = report.agg(
         F.count_if(F.col("status") == "SUCCESS").alias("ok"),
