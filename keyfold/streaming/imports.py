@@ -39,7 +39,8 @@ def stream_import(spark: SparkSession, landing: str, store: VersionedTable,
              .load(landing))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch.select("path", "modificationTime", "content"))
+        # The batch can be read again; listing it without ``content`` reads
+        # no file bytes, and the parse below reads each file once.
         order = number_rows(batch.select("path", "modificationTime"),
                             ["modificationTime", "path"], out="seq")
         order = order.withColumn("upload_id", F.col("seq"))
