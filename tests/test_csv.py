@@ -27,6 +27,7 @@ def _records(spark, folder):
 
 
 def test_quoting_nulls_and_blank_lines(spark):
+    # A made-up upload file.
     data = (b'sku,name,description\n'          # header names are ignored: by position
             b'"a, ""b""",k1,\n'
             b'"multi\nline",k2,""\n'
@@ -63,6 +64,7 @@ def test_missing_folder_is_an_error(spark):
 
 
 def test_worked_merge(spark):
+    # Catalog rows and upload records below are made up for the test.
     before = spark.createDataFrame(
         [(1, "AB-1", "Anvil", "heavy", False), (2, "CD-2", "Clamp", "steel", True),
          (3, "EF-3", "Easel", None, True)], PRODUCTS)

@@ -58,6 +58,7 @@ def test_validate_urls(spark, base):
 
 
 def test_url_cases(spark):
+    # Made-up URLs as a client might type them.
     df = spark.createDataFrame([("HTTP://Example.com:80",), ("ftp://a.b/c",), ("example.com",),
                                 ("https:///x",), ("",), ("https://A.b:443?q=1#F",),
                                 ("http://h:8080/P",)], "url string")
@@ -69,6 +70,7 @@ def test_url_cases(spark):
 
 
 def test_deliver_with_fake_sender(spark):
+    # The endpoints, replies and errors are made up for the test; no socket opens.
     calls = []
 
     class Flaky:
