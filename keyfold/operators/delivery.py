@@ -79,12 +79,18 @@ class RecordedTransport:
     A URL without recorded replies fails every attempt as unreachable.
     """
 
-    def __init__(self, replies: DataFrame):
+    def __init__(self, replies: DataFrame, max_attempts: int = DEFAULT_RETRIES + 1):
         self.replies = replies
+        self.max_attempts = max_attempts
 
     def answers(self) -> DataFrame:
-        """One row per URL with its recorded answers, at most one per attempt."""
-        r = self.replies.dropDuplicates(["url", "attempt"])
+        """One row per URL with its recorded answers, at most one per attempt.
+
+        Only attempts a delivery can reach are kept, so each URL's list holds
+        at most ``max_attempts`` answers.
+        """
+        r = (self.replies.filter(F.col("attempt").between(1, self.max_attempts))
+             .dropDuplicates(["url", "attempt"]))
         return r.groupBy(F.col("url").alias("_reply_url")).agg(
             F.sort_array(F.collect_list(F.struct(
                 "attempt", "status_code", "body", "error", "latency_ms"))).alias("_answers"))
