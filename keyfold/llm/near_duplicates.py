@@ -34,7 +34,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.995
 COORDINATES = 128
-BUCKET = 48
+BUCKET = 512
 FIRST_DEPTH = 2
 LAST_DEPTH = 24
 # Standard deviations of the sketch's estimate that count as undecided.
@@ -83,11 +83,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sequence[n == 0] = 0
             shingles, first = words.shingles(SHINGLE)
             full = np.flatnonzero(n)
-            tokens = np.zeros((len(n), COORDINATES), np.uint32)
+            tokens = np.zeros((len(n), COORDINATES), np.uint16)
             if len(full):
                 for i, factor in enumerate(_FACTORS):
                     least = np.minimum.reduceat(shingles * factor, first[:-1][full])
-                    tokens[full, i] = (least >> np.uint64(20)).astype(np.uint32)
+                    tokens[full, i] = mix(least).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [part.column("_id"), pa.array(sequence),
                  pa.array([row.tobytes() for row in tokens], pa.binary())],
@@ -146,7 +146,7 @@ def _first_paths(runs: int):
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, COORDINATES)
 
 
 def _extend(path: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -175,12 +175,12 @@ def _forest(low: float):
         for batch in batches:
             out: tuple[list, list, list] = ([], [], [])
             for names, column in zip(batch.column("_seqs").to_pylist(), batch.column("_tokens").to_pylist(), strict=True):
-                tokens = np.frombuffer(b"".join(column), np.uint32).reshape(-1, COORDINATES)
+                tokens = np.frombuffer(b"".join(column), np.uint16).reshape(-1, COORDINATES)
                 if len(names) == 2:
                     near = (tokens[0] == tokens[1]).mean()
                     pairs = [(near, 0, 1)] if near >= low else []
                 else:
-                    near = (tokens[:, None, :] == tokens[None, :, :]).mean(axis=2)
+                    near = np.stack([(tokens[i] == tokens).mean(axis=1) for i in range(len(names))])
                     i, j = np.nonzero(np.triu(near >= low, 1))
                     order = np.argsort(-near[i, j], kind="stable")
                     pairs = list(zip(near[i, j][order].tolist(), i[order].tolist(), j[order].tolist(), strict=True))
