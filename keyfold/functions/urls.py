@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 MAX_URL_LENGTH = 2083
 
 # scheme, host, optional port, rest (path, query and fragment)
-_URL_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([A-Za-z0-9.\-]+)(:[0-9]+)?([/?#].*)?$"
+_URL_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([A-Za-z0-9.\-]+)(:[0-9]+)?([/?#].*)?\z"
 
 
 def _part(url: Column, idx: int) -> Column:

@@ -56,6 +56,8 @@ class HttpTransport:
 
     def sender(self) -> Callable[[dict, int], Reply]:
         def send(row: dict, attempt: int) -> Reply:
+            if not row["url"].lower().startswith(("http://", "https://")):
+                return Reply(None, None, "ValueError: only http and https URLs are sent to", 0.0)
             headers = {"Content-Type": "application/json"}
             headers.update(dict(row.get("headers") or {}))
             req = urllib.request.Request(row["url"], data=row["payload"].encode("utf-8"),

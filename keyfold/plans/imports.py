@@ -29,7 +29,6 @@ def merge_into_store(store: VersionedTable, order: DataFrame, feed_rows: DataFra
     current = store.read()
     run = imp.run_imports(current, order, feed_rows, last_id=store.last_id())
     report = run.report
-    _append_report(store, report)
     counts = report.agg(
         F.count_if(F.col("status") == "SUCCESS").alias("ok"),
         F.coalesce(F.sum("created"), F.lit(0)).alias("created"),
@@ -42,6 +41,7 @@ def merge_into_store(store: VersionedTable, order: DataFrame, feed_rows: DataFra
                     summary={"created": int(counts["created"]),
                              "updated": int(counts["updated"]),
                              "total": int(counts["total"])})
+    _append_report(store, report)  # after the catalog, so that it never runs ahead
     return run
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.operators.delivery import RecordedTransport
@@ -15,9 +17,9 @@ def stream_product_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply ``product_requests`` as a stream; return the final catalog."""
     store = catalog_store(spark, base_dir)
     schema = table(spark, base_dir, "product_requests").schema
-    SR.stream_product_requests(spark, base_dir, schema, store,
-                               checkpoint=work_path(spark, "requests-checkpoint"),
-                               file_glob="product_requests*.parquet")
+    # The table may be one file or a folder of part files.
+    SR.stream_product_requests(spark, os.path.join(base_dir, "product_requests.parquet"), schema, store,
+                               checkpoint=work_path(spark, "requests-checkpoint"))
     return store.read()
 
 
@@ -26,9 +28,9 @@ def stream_webhook_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = table(spark, base_dir, "deliveries").schema
     results = work_path(spark, "delivery-results")
     SD.stream_webhook_deliveries(
-        spark, base_dir, schema, RecordedTransport(table(spark, base_dir, "replies")),
-        results, checkpoint=work_path(spark, "deliveries-checkpoint"),
-        file_glob="deliveries*.parquet")
+        spark, os.path.join(base_dir, "deliveries.parquet"), schema,
+        RecordedTransport(table(spark, base_dir, "replies")),
+        results, checkpoint=work_path(spark, "deliveries-checkpoint"))
     return SD.delivery_results(spark, results).select(
         "delivery_id", "attempts", "status_code", "text", "error")
 

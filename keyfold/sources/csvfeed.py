@@ -54,6 +54,10 @@ def list_uploads(spark: SparkSession, folder: str, admitted_only: bool = True) -
                         "length", "modificationTime")
 
 
+# Fields may be as long as their file; the parser's own limit is 131,072 characters.
+csv.field_size_limit(2 ** 31 - 1)
+
+
 def parse_file(path: str, content: bytes):
     """Records of one file: (line_no, fields) pairs and the file's status."""
     has_bom = content.startswith(b"\xef\xbb\xbf")

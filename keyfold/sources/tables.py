@@ -3,10 +3,10 @@
 Project tables are one Parquet file (or folder) per table in a base folder.
 
 ``VersionedTable`` keeps every state of a mutable table as its own Parquet
-folder, ``v=<n>``, next to a small JSON marker, ``_markers/<n>.json``,
+folder, ``v=<n>-<attempt>``, next to a small JSON marker, ``_markers/<n>.json``,
 written after the data.  Readers take the highest version that has a marker, so a write
-that fails half way leaves the previous version as the one read, and the
-folder being read is never overwritten.  The marker also stores ``last_id``
+that fails half way leaves the previous version as the one read, the next attempt
+writes to a folder of its own, and the folder being read is never overwritten.  The marker also stores ``last_id``
 (ids are never reused, even after deletes) and the summary of the job that
 made the version.  The store assumes a single writer.
 """
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,19 +54,19 @@ class VersionedTable:
     def _markers(self) -> str:
         return os.path.join(self.root, "_markers")
 
-    def versions(self) -> list[Version]:
-        out = []
-        for name in hadoopfs.list_names(self.spark, self._markers()):
-            if not name.endswith(".json"):
-                continue
+    def newest_first(self) -> Iterator[Version]:
+        """All versions from the latest back; a marker is read when it is reached."""
+        names = [n for n in hadoopfs.list_names(self.spark, self._markers()) if n.endswith(".json")]
+        for name in sorted(names, key=lambda n: int(n.removesuffix(".json")), reverse=True):
             m = json.loads(hadoopfs.read_text(self.spark, os.path.join(self._markers(), name)))
-            out.append(Version(m["version"], m["data_path"], m.get("last_id"), m.get("job"),
-                               m.get("summary") or {}))
-        return sorted(out, key=lambda v: v.version)
+            yield Version(m["version"], m["data_path"], m.get("last_id"), m.get("job"),
+                          m.get("summary") or {})
+
+    def versions(self) -> list[Version]:
+        return list(self.newest_first())[::-1]
 
     def latest(self) -> Version | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        return next(self.newest_first(), None)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The latest complete version, or an empty table if none exists."""
@@ -101,7 +103,7 @@ class VersionedTable:
         """
         prev = self.latest()
         number = (prev.version + 1) if prev else 1
-        data_path = os.path.join(self.root, f"v={number:08d}")
+        data_path = os.path.join(self.root, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
         df.select([f.name for f in self.schema.fields]).write.parquet(data_path)
         if last_id is None:
             last_id = _max_id(self.spark.read.parquet(data_path), self.id_column)

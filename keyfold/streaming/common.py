@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from keyfold.sources.tables import Version, VersionedTable
 
-BATCH = "batch_id"
+BATCH, STREAM = "batch_id", "stream"
 
+# A file stream ignores files older than this; late files must never be ignored.
+ANY_AGE = "36500d"
 
-def base_version(store: VersionedTable, batch_id: int) -> Version | None:
-    """The latest version written before micro-batch ``batch_id``."""
-    before = [v for v in store.versions() if v.summary.get(BATCH, -1) < batch_id]
-    return before[-1] if before else None
 
+def committed(store: VersionedTable, stream: str, batch_id: int) -> Version | None:
+    """The version that micro-batch ``batch_id`` of ``stream`` wrote, if it did.
 
-def committed(store: VersionedTable, batch_id: int) -> bool:
-    """Whether a version for micro-batch ``batch_id`` is already written."""
-    return any(v.summary.get(BATCH) == batch_id for v in store.versions())
+    Every stream counts its batches from 0, so the stream's name belongs to the
+    number, and several streams can write to one store in turn.
+    """
+    for version in store.newest_first():
+        if version.summary.get(STREAM) == stream and version.summary[BATCH] <= batch_id:
+            return version if version.summary[BATCH] == batch_id else None
+    return None
+
+
+def base_version(store: VersionedTable, stream: str, batch_id: int) -> Version | None:
+    """The version that the micro-batch builds on: the latest, or the one before its own."""
+    own = committed(store, stream, batch_id)
+    return next((v for v in store.newest_first() if own is None or v.version < own.version), None)
 
 
 def run_stream(writer, checkpoint: str, available_now: bool = True):

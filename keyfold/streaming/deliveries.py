@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from keyfold.operators.delivery import deliver, no_sleep
-from keyfold.streaming.common import BATCH, run_stream
+from keyfold.streaming.common import ANY_AGE, BATCH, run_stream
 
 
 def stream_webhook_deliveries(spark: SparkSession, source: str, schema, transport,
@@ -26,7 +26,8 @@ def stream_webhook_deliveries(spark: SparkSession, source: str, schema, transpor
                               available_now: bool = True):
     """Send every delivery arriving in ``source``; results go to ``results``."""
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", ANY_AGE).parquet(source))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         todo = batch.dropDuplicates(["delivery_id"])

@@ -20,7 +20,7 @@ from keyfold.operators.ids import materialize, number_rows
 from keyfold.operators.imports import run_imports
 from keyfold.sources.csvfeed import as_feed_rows, parse_uploads
 from keyfold.sources.tables import VersionedTable
-from keyfold.streaming.common import BATCH, base_version, committed, run_stream
+from keyfold.streaming.common import ANY_AGE, BATCH, STREAM, base_version, committed, run_stream
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -28,14 +28,16 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 def stream_import(spark: SparkSession, landing: str, store: VersionedTable,
                   checkpoint: str, files_per_batch: int = 50,
-                  available_now: bool = True):
+                  available_now: bool = True, name: str = "imports"):
     """Merge every CSV file landing in ``landing`` into ``store``.
 
+    ``name`` tells this stream's batches from those of other streams on ``store``.
+
     Report rows (one per file) go to ``<store>/_imports/batch=<id>``.
     """
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("pathGlobFilter", CSV_GLOB)
-             .option("maxFilesPerTrigger", files_per_batch)
+             .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE)
              .load(landing))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -45,18 +47,18 @@ def stream_import(spark: SparkSession, landing: str, store: VersionedTable,
                             ["modificationTime", "path"], out="seq")
         order = order.withColumn("upload_id", F.col("seq"))
         feed = as_feed_rows(parse_uploads(batch), order.select("path", "upload_id"))
-        base = base_version(store, batch_id)
+        base = base_version(store, name, batch_id)
         current = store.read(base)
         last_id = int(base.last_id or 0) if base else 0
         run = run_imports(current, order.select("upload_id", "seq"), feed, last_id=last_id)
         report = materialize(run.report.join(order.select("upload_id", "path"), "upload_id")
                              .withColumn(BATCH, F.lit(batch_id)))
-        if not committed(store, batch_id):
+        if not committed(store, name, batch_id):
             ok = report.filter(F.col("status") == "SUCCESS").limit(1).count()
             if ok:
                 new_last = run.last_id.first()["last_id"]
                 store.write(run.catalog, last_id=new_last, job="stream import",
-                            summary={BATCH: batch_id})
+                            summary={STREAM: name, BATCH: batch_id})
         report.write.mode("overwrite").parquet(
             os.path.join(store.root, "_imports", f"batch={batch_id}"))
 

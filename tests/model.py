@@ -86,7 +86,7 @@ def arrival(uploads):
     return sorted(adm, key=lambda u: (u["uploaded_at"], u["upload_id"]))
 
 
-_URL = re.compile(r"^([A-Za-z][A-Za-z0-9+.\-]*)://([A-Za-z0-9.\-]+)(:[0-9]+)?([/?#].*)?$", re.S)
+_URL = re.compile(r"^([A-Za-z][A-Za-z0-9+.\-]*)://([A-Za-z0-9.\-]+)(:[0-9]+)?([/?#].*)?\Z", re.S)
 
 
 def url_normal(url):

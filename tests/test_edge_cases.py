@@ -106,3 +106,21 @@ def test_clean_form_records(spark):
            for r in M.clean_form_records(saves).collect()}
     assert got == {1: ("sku-1", "name", "d", True), 2: ("", "n", None, False),
                    3: (None, "n", "", True), 4: ("s", "", None, False)}
+
+
+def test_url_with_line_break_is_refused(spark):
+    from keyfold.functions.urls import url_is_valid
+    urls = spark.createDataFrame([("http://a.b\n",), ("http://a.b",), ("http://a.b/\r",)], "url string")
+    assert [r[0] for r in urls.select(url_is_valid("url")).collect()] == [False, True, False]
+
+
+def test_sender_opens_only_http():
+    from keyfold.operators.delivery import HttpTransport
+    reply = HttpTransport().sender()({"url": "file:///etc/hostname", "payload": "{}"}, 1)
+    assert reply.status_code is None and reply.body is None and "http" in reply.error
+
+
+def test_csv_field_of_a_million_characters():
+    from keyfold.sources.csvfeed import parse_file
+    records, status, _, _ = parse_file("x.csv", b"name,sku,description\nn,s," + b"d" * 1_000_000 + b"\n")
+    assert status == "ok" and len(records[0][1][2]) == 1_000_000

@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import rows_of
@@ -12,7 +13,9 @@ from keyfold.operators.delivery import RecordedTransport
 from keyfold.schemas import PRODUCTS
 from keyfold.sources.tables import VersionedTable
 from keyfold.streaming import deliveries as SD
+from keyfold.operators.replay import replay_requests
 from keyfold.streaming import requests as SR
+from keyfold.streaming.imports import stream_import
 
 
 def _split(spark, base, name, parts, folder):
@@ -89,3 +92,50 @@ def test_delivery_stream_one_result_per_delivery(spark, sf001):
     raw = spark.read.parquet(results)
     assert raw.count() == raw.select("delivery_id").distinct().count()
     assert SD.delivery_results(spark, results).count() == len(rows_of(spark, sf001, "deliveries"))
+
+
+def _products(store):
+    return sorted(tuple(r) for r in store.read().collect())
+
+
+def test_requests_in_any_file_order_equal_one_replay(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    log = spark.read.parquet(os.path.join(sf001, "product_requests.parquet"))
+    source = os.path.join(work, "source")
+    log.repartition(6, F.hash("request_id")).write.parquet(source)
+    store = VersionedTable(spark, os.path.join(work, "catalog"), PRODUCTS)
+    store.register(os.path.join(sf001, "products.parquet"))
+    expected = replay_requests(store.read(), log, store.last_id())
+    wanted = sorted(tuple(r) for r in expected.catalog.select(*store.read().columns).collect())
+    SR.stream_product_requests(spark, source, log.schema, store, os.path.join(work, "ckpt"), files_per_batch=3)
+    assert _products(store) == wanted
+    assert store.last_id() == expected.last_id
+
+
+def test_two_streams_on_one_store_both_take_effect(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, source = os.path.join(work, "landing"), os.path.join(work, "source")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w") as f:  # made up for the test
+        f.write("name,sku,description\nBolt,B-1,steel\n")
+    os.utime(os.path.join(landing, "a.csv"), (1, 1))  # landed long ago
+    schema = "request_id long, requested_at timestamp, source string, action string, product_id long, " \
+             "sku string, name string, description string, active boolean"
+    spark.createDataFrame([(1, None, "api", "create", None, "N-1", "Nut", None, None)], schema).write.parquet(source)
+    store = VersionedTable(spark, os.path.join(work, "catalog"), PRODUCTS)
+    stream_import(spark, landing, store, os.path.join(work, "c1"))
+    SR.stream_product_requests(spark, source, spark.read.parquet(source).schema, store, os.path.join(work, "c2"))
+    assert [r["sku"] for r in store.read().orderBy("id").collect()] == ["B-1", "N-1"]
+
+
+def test_write_that_died_before_its_marker_can_be_repeated(spark):
+    work = tempfile.mkdtemp(prefix="store-")
+    store = VersionedTable(spark, work, PRODUCTS)
+    row = spark.createDataFrame([(1, "A", "a", None, True)], PRODUCTS)
+    mark, store._mark = store._mark, lambda *a: (_ for _ in ()).throw(OSError("lost"))
+    with pytest.raises(OSError):
+        store.write(row)
+    store._mark = mark
+    assert store.latest() is None
+    store.write(row)
+    assert _products(store) == [tuple(row.first())]
