@@ -89,10 +89,10 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     all_lines = F.split(F.col(text), "\n", -1)
     return replace_columns(found, **{
         "n_lines": F.when(F.col(text).isNull(), 1).otherwise(F.size(all_lines)).cast("long"),
-        "n_dropped": F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).cast("long"),
-        text: F.when(F.col("_cut").isNull(), F.col(text)).otherwise(
-            F.array_join(_without(all_lines, F.col("_cut")), "\n")),
-    }).drop("_cut")
+        "n_dropped": F.when(F.col("__cut").isNull(), 0).otherwise(F.size("__cut")).cast("long"),
+        text: F.when(F.col("__cut").isNull(), F.col(text)).otherwise(
+            F.array_join(_without(all_lines, F.col("__cut")), "\n")),
+    }).drop("__cut")
 
 
 def _id_ranges(lines: DataFrame, batches: int) -> list[tuple[int, int]]:

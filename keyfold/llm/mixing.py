@@ -176,7 +176,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     plan = (plan_mix(docs, doc_id, text, source, **how).filter("taken > 0")
             .groupBy("_id", "_sum").agg(F.sum("taken").alias("_taken"), F.flatten(F.collect_list("parts")).alias("_parts")))
     joined = attach(docs.drop("taken", "parts"), plan, doc_id, text)
-    return joined.filter("_taken is not null").withColumnsRenamed({"_taken": "taken", "_parts": "parts"})
+    return joined.filter("__taken is not null").withColumnsRenamed({"__taken": "taken", "__parts": "parts"})
 
 
 def mix_summary(docs: DataFrame, **how) -> DataFrame:

@@ -293,4 +293,4 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     extra = (groups.filter(F.col("doc_id").isNotNull()).groupBy("doc_id")
              .agg(F.min("class_id").alias("_class")).filter("_class <> doc_id")
              .select(F.col("doc_id").alias("_id")))
-    return docs.join(extra.hint("shuffle_hash"), docs[doc_id] == F.col("_id"), "left_anti")
+    return docs.join(extra.hint("shuffle_hash"), docs[doc_id] == extra["_id"], "left_anti")

@@ -133,7 +133,7 @@ def _without(size: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 words = Words(part.column("text"))
-                starts, n = _places(part.column("_starts"))
+                starts, n = _places(part.column("__starts"))
                 begin = np.repeat(words.first[:-1], n) + starts
                 gone = _covered(begin, begin + size, len(words.hash))
                 before = np.concatenate([[0], np.cumsum(gone)])

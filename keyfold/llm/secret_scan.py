@@ -131,13 +131,16 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = attach(docs, candidates(docs, rules, doc_id, text), doc_id, text)
     spans = []
     for kind, rule in enumerate(rules):
-        possible = F.array_contains("_rules", rule.name) if trigram_query(rule.pattern) else F.col(text).rlike(rule.pattern)
-        spans.append(F.when(possible, _spans(F.col(text), rule, kind)).otherwise(_NONE))
-    return replace_columns(found, secrets=F.sort_array(F.concat(*spans))).drop("_rules")
+        possible = F.array_contains("__rules", rule.name) if trigram_query(rule.pattern) else F.col(text).rlike(rule.pattern)
+        spans.append(F.when(possible, _spans(F.col(text), rule, kind)).otherwise(_none()))
+    return replace_columns(found, secrets=F.sort_array(F.concat(*spans))).drop("__rules")
 
 
 _SPAN = "struct<start:int,kind:int,end:int,name:string>"
-_NONE = F.array().cast(f"array<{_SPAN}>")
+
+
+def _none() -> Column:
+    return F.array().cast(f"array<{_SPAN}>")
 
 
 def _spans(text: Column, rule: Rule, kind: int) -> Column:
@@ -156,5 +159,5 @@ def _spans(text: Column, rule: Rule, kind: int) -> Column:
             F.char_length(part["value"]) >= rule.least, F.concat(seen["spans"], F.array(span).cast(f"array<{_SPAN}>")))
             .otherwise(seen["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), _NONE.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
     return F.aggregate(parts, start, step, lambda seen: seen["spans"])

@@ -47,10 +47,14 @@ def real_id(column: str = "_id") -> Column:
 def attach(docs: DataFrame, found: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Left-join ``found`` (one row per ``_id`` and ``_sum``) to ``docs``.
 
-    ``found`` becomes the hashed side, so the wide text rows are not sorted.
+    ``found`` becomes the hashed side, so the wide text rows are not sorted.  Its
+    columns get one more ``_`` in front, so that ``docs`` may have the same names;
+    names that begin with two are reserved.
     """
-    rows = docs.select("*", *row_key(doc_id, text))
-    return rows.join(found.hint("shuffle_hash"), ["_id", "_sum"], "left").drop("_id", "_sum")
+    key_id, key_sum = row_key(doc_id, text)
+    rows = docs.select("*", key_id.alias("__id"), key_sum.alias("__sum"))
+    found = found.select(*[F.col(c).alias("_" + c) for c in found.columns])
+    return rows.join(found.hint("shuffle_hash"), ["__id", "__sum"], "left").drop("__id", "__sum")
 
 
 def replace_columns(docs: DataFrame, **columns: Column) -> DataFrame:
