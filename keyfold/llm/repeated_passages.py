@@ -41,22 +41,31 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     rows = keyed(docs, doc_id, text)
     half = size - size // 2
     picked = materialize(rows.mapInArrow(_picked_runs(half, size), "_id long, _sum long, _run long, _at int"))
-    shared = _in_several(picked, "_run").select("_run")
-    seeds = (picked.join(shared, "_run").groupBy("_id", "_sum").agg(F.collect_set("_at").alias("_seeds")))
+    seeds = _in_several(picked).groupBy("_id", "_sum").agg(F.collect_set("_at").alias("_seeds"))
     windows = materialize(
         rows.join(seeds.hint("shuffle_hash"), ["_id", "_sum"])
         .mapInArrow(_full_windows(half, size), "_id long, _sum long, _run long, _at int"))
-    later = (windows.join(_in_several(windows, "_run"), "_run").filter("_id > _first")
+    later = (_in_several(windows).filter("_id > _first")
              .groupBy("_id", "_sum").agg(F.collect_set("_at").alias("_starts")))
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return (attach(slim, later, "doc_id", "text")
             .mapInArrow(_without(size), "doc_id long, n_words long, n_removed long, kept string"))
 
 
-def _in_several(runs: DataFrame, run: str) -> DataFrame:
-    """Runs that more than one document has, with the least document."""
-    return (runs.groupBy(run).agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-            .filter("_first < _last").select(run, "_first"))
+def _in_several(runs: DataFrame) -> DataFrame:
+    """The rows whose run more than one document has, with its least document ``_first``.
+
+    Under a thousand runs can have over a thousandth of the rows each.  These are sent
+    to every executor, so that the rows of a very common passage stay where they are.
+    """
+    many = runs.count() // 1000
+    counts = materialize(
+        runs.groupBy("_run").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"), F.max("_id").alias("_last"))
+        .filter((F.col("_first") < F.col("_last")) | (F.col("_n") > many)))
+    common, shared = counts.filter(F.col("_n") > many), counts.filter("_first < _last").select("_run", "_first")
+    rare = runs.join(F.broadcast(common.select("_run")), "_run", "left_anti").join(shared, "_run")
+    often = runs.join(F.broadcast(common.filter("_first < _last").select("_run", "_first")), "_run")
+    return rare.unionByName(often)
 
 
 def _rows(part: pa.RecordBatch, words: Words, at: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
