@@ -8,18 +8,20 @@ in a coordinate as often as their shingles overlap, so a coordinate's value is a
 sampled token which similar texts are likely to share.
 
 A run sends every text down a path of such tokens.  Buckets of at most
-``bucket`` texts are compared pair by pair.  Larger ones are compared with one
-leader each, and unless that links them all they are split on a further token,
-chosen by the path so far.  Runs repeat with other tokens until a link of exactly
+``BUCKET`` texts are compared pair by pair.  Larger ones are cut into cells that
+share some leaders, and each cell is compared pair by pair.  Texts that this leaves
+apart from the bucket's main piece are then compared with the whole bucket if they are
+few; otherwise the bucket is split on a further token, chosen by the path so far.  Runs repeat with other tokens until a link of exactly
 the wanted similarity is met with probability ``recall``; closer texts meet more
-often.  A bucket reports a spanning forest of its links, never all its pairs, so
-a group of copies costs as many rows as it has texts.  Links that the sketch
+often.  A bucket reports spanning forests of its links, never all its pairs, so
+a group of copies costs a few rows for each text.  Links that the sketch
 cannot decide are checked on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,8 @@ SIMILARITY = 0.8
 RECALL = 0.995
 COORDINATES = 128
 BUCKET = 512
+LEADERS = 64
+SPARE = 3
 FIRST_DEPTH = 2
 LAST_DEPTH = 24
 # Standard deviations of the sketch's estimate that count as undecided.
@@ -97,41 +101,53 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_links(nodes: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links ``a``, ``b`` (sequence names, a < b) with the sketch's ``estimate``."""
     runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** FIRST_DEPTH))
-    low = similarity - MARGIN * math.sqrt(similarity * (1 - similarity) / COORDINATES)
-    paths = nodes.select("_seq", "_tokens").mapInArrow(
-        _first_paths(runs), "_seq long, _path long")
+    sketches = nodes.select("_seq", "_tokens")
+    paths = sketches.mapInArrow(_first_paths(runs), "_seq long, _path long")
+    paths = paths.withColumn("_asked", F.lit(None).cast("boolean"))
     found = []
-    for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
+    for _ in range(FIRST_DEPTH, LAST_DEPTH + 1):
         paths = materialize(paths)
-        sizes = paths.groupBy("_path").agg(F.count("*").alias("_n"), F.min(
-            F.struct(F.xxhash64("_seq", "_path").alias("_h"), "_seq")).alias("_lead"))
-        sizes = materialize(sizes.filter("_n > 1").select("_path", "_n", F.col("_lead._seq").alias("_lead")))
-        small = sizes.filter(F.col("_n") <= BUCKET).select("_path")
-        members = (paths.join(small, "_path").join(nodes.select("_seq", "_tokens"), "_seq"))
-        found.append(materialize(
-            members.groupBy("_path").agg(F.collect_list(F.struct("_seq", "_tokens")).alias("_all"))
-            .select(F.col("_all._seq").alias("_seqs"), F.col("_all._tokens").alias("_tokens"))
-            .mapInArrow(_forest(low), "a long, b long, estimate double")))
-        large = sizes.filter(F.col("_n") > BUCKET)
-        if large.isEmpty():
-            break
-        leaders = large.join(nodes.select(F.col("_seq").alias("_lead"), F.col("_tokens").alias("_lead_tokens")), "_lead")
+        sizes = paths.groupBy("_path").agg(F.count("*").alias("_n")).filter("_n > 1")
         compared = materialize(
-            paths.join(leaders.select("_path", "_lead", "_lead_tokens"), "_path")
-            .join(nodes.select("_seq", "_tokens"), "_seq")
-            .mapInArrow(_compare(depth), "_seq long, _path long, _next long, _lead long, estimate double"))
-        found.append(compared.filter((F.col("estimate") >= low) & (F.col("_seq") != F.col("_lead"))).select(
-            F.least("_seq", "_lead").alias("a"), F.greatest("_seq", "_lead").alias("b"), "estimate"))
-        # A bucket that its leader links completely is done; the others split on.
-        open_paths = compared.groupBy("_path").agg(F.min("estimate").alias("_worst")).filter(
-            F.col("_worst") < similarity).select("_path")
-        paths = compared.join(open_paths, "_path").select("_seq", F.col("_next").alias("_path"))
+            _cells(paths.join(sizes, "_path")).join(sketches, "_seq")
+            .groupBy("_cell").agg(F.min("_path").alias("_path"), F.collect_list(F.struct("_seq", "_tokens", "_lead")).alias("_all"))
+            .select("_path", *[F.col(f"_all.{c}").alias(c) for c in ("_seq", "_tokens", "_lead")])
+            .mapInArrow(_forests(similarity), "_open long, a long, b long, estimate double"))
+        found.append(compared.filter("_open is null").drop("_open"))
+        apart = compared.filter("_open is not null").select(F.col("_open").alias("_path"), F.col("a").alias("_seq")).distinct()
+        if apart.isEmpty():
+            break
+        unfinished = paths.drop("_asked").join(apart.groupBy("_path").agg(F.count("*").alias("_apart")), "_path")
+        asked = (unfinished.filter(F.col("_apart") <= BUCKET)
+                 .join(apart.withColumn("_asked", F.lit(True)), ["_path", "_seq"], "left")
+                 .select("_seq", "_path", F.coalesce("_asked", F.lit(False)).alias("_asked")))
+        split = (unfinished.filter(F.col("_apart") > BUCKET).join(sketches, "_seq")
+                 .mapInArrow(_next_paths, "_seq long, _path long"))
+        paths = asked.unionByName(split, allowMissingColumns=True)
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
     return links.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
 
+def _cells(members: DataFrame) -> DataFrame:
+    """Cut large buckets into cells of about ``BUCKET`` texts, each with all the bucket's leaders.
+
+    ``_asked`` texts lead where there are any, else some picked by hash.  ``_lead`` is
+    null where a comparison is the bucket's last.
+    """
+    cells = F.when(F.col("_n") <= BUCKET, 1).otherwise(F.ceil(F.col("_n") / (BUCKET - LEADERS)))
+    picked = F.pmod(F.xxhash64("_path", "_seq"), F.ceil(F.col("_n") / LEADERS)) == 0
+    own = F.pmod(F.xxhash64("_seq", "_path"), F.col("_cells"))
+    everywhere = (F.col("_cells") > 1) & F.coalesce("_asked", picked)
+    return (members.withColumn("_cells", cells)
+            .withColumn("_lead", F.when(F.col("_asked").isNull() & (F.col("_cells") > 1), picked))
+            .withColumn("_cell", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("_cells") - 1))
+                                           .otherwise(F.array(own))))
+            # One column, so that the cells of a bucket are dealt to different tasks.
+            .withColumn("_cell", F.xxhash64("_path", "_cell")).select("_seq", "_path", "_cell", "_lead"))
+
+
 def _first_paths(runs: int):
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,50 +172,107 @@ def _extend(path: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(path * np.uint64(31) + token + np.uint64(1))
 
 
-def _compare(depth: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, lead = _matrix(batch.column("_tokens")), _matrix(batch.column("_lead_tokens"))
-            path = batch.column("_path").to_numpy(zero_copy_only=False).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_seq"), batch.column("_path"),
-                 pa.array(_extend(path, own).astype(np.int64)), batch.column("_lead"),
-                 pa.array((own == lead).mean(axis=1) if len(own) else np.empty(0))],
-                ["_seq", "_path", "_next", "_lead", "estimate"])
-    return compare
+def _next_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        path = batch.column("_path").to_numpy(zero_copy_only=False).astype(np.uint64)
+        after = _extend(path, _matrix(batch.column("_tokens")))
+        yield pa.RecordBatch.from_arrays([batch.column("_seq"), pa.array(after.astype(np.int64))], ["_seq", "_path"])
 
 
-def _forest(low: float):
-    """Per bucket, the spanning forest of its strongest links."""
-    def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _margin(similarity: float) -> float:
+    return MARGIN * math.sqrt(similarity * (1 - similarity) / COORDINATES)
+
+
+def _forests(similarity: float):
+    """Per cell its links, thinned out; rows with ``_open`` name a bucket and a text ``a`` apart from its main piece."""
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: tuple[list, list, list] = ([], [], [])
-            for names, column in zip(batch.column("_seqs").to_pylist(), batch.column("_tokens").to_pylist(), strict=True):
+            rows: list[tuple] = []
+            for path, names, column, leads in zip(
+                    *(batch.column(c).to_pylist() for c in ("_path", "_seq", "_tokens", "_lead")), strict=True):
                 tokens = np.frombuffer(b"".join(column), np.uint16).reshape(-1, COORDINATES)
-                if len(names) == 2:
-                    near = (tokens[0] == tokens[1]).mean()
-                    pairs = [(near, 0, 1)] if near >= low else []
-                else:
-                    near = np.stack([(tokens[i] == tokens).mean(axis=1) for i in range(len(names))])
-                    i, j = np.nonzero(np.triu(near >= low, 1))
-                    order = np.argsort(-near[i, j], kind="stable")
-                    pairs = list(zip(near[i, j][order].tolist(), i[order].tolist(), j[order].tolist(), strict=True))
-                root = list(range(len(names)))
-                for estimate, i, j in pairs:
-                    a, b = _root(root, i), _root(root, j)
-                    if a != b:
-                        root[b] = a
-                        x, y = sorted((names[i], names[j]))
-                        out[0].append(x), out[1].append(y), out[2].append(estimate)
+                links = _thin_links(tokens, similarity)
+                rows += [(None, *sorted((names[i], names[j])), estimate) for estimate, i, j in links]
+                if leads and leads[0] is not None:
+                    leaders = sorted((i for i, lead in enumerate(leads) if lead), key=names.__getitem__)
+                    rows += [(path, names[i], None, None) for i in _apart(tokens, links, leaders, similarity)]
+            columns = zip(*rows, strict=True) if rows else ((), (), (), ())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.float64())],
-                ["a", "b", "estimate"])
-    return forest
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["_open", "a", "b", "estimate"])
+    return forests
+
+
+def _apart(tokens: np.ndarray, links: list[tuple[float, int, int]], leaders: list[int], similarity: float) -> list[int]:
+    """Texts that likely links do not join to the largest piece of the leaders.
+
+    All cells of a bucket have the same leaders and so agree on that piece.
+    """
+    if not leaders:
+        return list(range(len(tokens)))
+    among = _pieces(len(leaders), _thin_links(tokens[leaders], similarity), similarity)
+    main = leaders[Counter(among).most_common(1)[0][0]]
+    piece = _pieces(len(tokens), links, similarity)
+    return [i for i, root in enumerate(piece) if root != piece[main]]
+
+
+def _pieces(n: int, links: list[tuple[float, int, int]], similarity: float) -> list[int]:
+    root, likely = list(range(n)), similarity + _margin(similarity) / 2
+    for estimate, i, j in links:
+        if estimate >= likely:
+            root[_root(root, j)] = _root(root, i)
+    return [_root(root, i) for i in range(n)]
+
+
+def _thin_links(tokens: np.ndarray, similarity: float) -> list[tuple[float, int, int]]:
+    """Spanning forests of the strongest links.
+
+    Sure links need one forest.  Links that may fail the later check get ``SPARE``
+    forests without common links, so that one failure seldom parts a group.
+    """
+    low, sure = similarity - _margin(similarity), similarity + _margin(similarity)
+    near, out = _agreement(tokens), {}
+    for _ in range(SPARE):
+        fresh = [(estimate, i, j) for estimate, i, j in _forest(near, low) if (i, j) not in out]
+        out |= {(i, j): estimate for estimate, i, j in fresh}
+        unsure = [(i, j) for estimate, i, j in fresh if estimate < sure]
+        if not unsure:
+            break
+        i, j = np.array(unsure).T
+        near[i, j] = near[j, i] = 0
+    return [(estimate, i, j) for (i, j), estimate in out.items()]
+
+
+def _agreement(tokens: np.ndarray) -> np.ndarray:
+    """The share of coordinates in which each two texts agree."""
+    if len(tokens) <= 32:
+        return (tokens[:, None] == tokens[None]).mean(axis=2)
+    same = np.zeros((len(tokens), len(tokens)), np.uint8)
+    for one in np.ascontiguousarray(tokens.T):
+        same += one[:, None] == one
+    return same / COORDINATES
+
+
+def _forest(near: np.ndarray, low: float) -> list[tuple[float, int, int]]:
+    """The strongest spanning forest of the links of ``low`` or more, as (estimate, i, j) with i < j."""
+    best, origin, links = near[0].copy(), np.zeros(len(near), np.int64), []
+    done = np.zeros(len(near), bool)
+    done[0], best[0] = True, -1
+    for _ in range(len(near) - 1):
+        i = int(best.argmax())
+        if best[i] >= low:
+            links.append((float(best[i]), *sorted((i, int(origin[i])))))
+        elif best[i] < 0:
+            break
+        done[i], best[i] = True, -1
+        closer = (near[i] > best) & ~done
+        best[closer], origin[closer] = near[i][closer], i
+    return links
 
 
 def _root(root: list[int], i: int) -> int:
     while root[i] != i:
-        i = root[i]
+        root[i] = i = root[root[i]]
     return i
 
 
@@ -211,7 +284,7 @@ def verified(docs: DataFrame, nodes: DataFrame, links: DataFrame, doc_id: str, t
     shingle sets of the texts they name.
     """
     links = materialize(links)
-    sure = similarity + MARGIN * math.sqrt(similarity * (1 - similarity) / COORDINATES)
+    sure = similarity + _margin(similarity)
     open_links = links.filter(F.col("estimate") < sure).select("a", "b")
     asked = open_links.select(F.explode(F.array("a", "b")).alias("_seq")).distinct()
     one_each = nodes.join(asked, "_seq", "left_semi").select("_seq", "_id")
