@@ -29,6 +29,8 @@ from keyfold.llm.wordhash import slices, text_bytes
 TRAINING_ROWS = 20_000
 ORDER = 5
 WINDOW = 12
+# Gaps between texts: no sequence or window reaches from one into another.
+_APART = WINDOW + ORDER
 DISCOUNT = 0.75
 _SYMBOLS = 32
 _GRAMS = _SYMBOLS ** ORDER
@@ -60,7 +62,7 @@ _TABLE: np.ndarray | None = None
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The sequence that ends at each character, and each text's character offsets.
 
-    A gap stands before and after each text.
+    ``_APART`` gaps stand before and after each text.
     """
     global _TABLE
     if _TABLE is None:
@@ -71,13 +73,13 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols = _TABLE[np.where(points < 0x10000, points, 0x4E00)].astype(np.int32)
     n = len(offsets) - 1
     first = lead[offsets]
-    padded = np.full(len(symbols) + n * ORDER + ORDER, _GAP, np.int32)
+    padded = np.full(len(symbols) + (n + 1) * _APART, _GAP, np.int32)
     text = np.repeat(np.arange(n), np.diff(first))
-    padded[np.arange(len(symbols)) + (text + 1) * ORDER] = symbols
+    padded[np.arange(len(symbols)) + (text + 1) * _APART] = symbols
     grams = np.zeros(len(padded), np.int32)
     for back in range(ORDER):
         grams[back:] += padded[:len(padded) - back] << (5 * back)
-    return grams, first + np.arange(n + 1) * ORDER + ORDER
+    return grams, first + np.arange(1, n + 2) * _APART
 
 
 def train(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -115,7 +117,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams, first = _grams(part.column("_text"))
             role = np.zeros(len(grams), np.int8)
             roles = part.column("_role").to_numpy(zero_copy_only=False)
-            role[first[0]:first[-1]] = np.repeat(roles, np.diff(first))
+            # A text's sequences end at most ORDER characters after it.
+            lengths = np.stack([np.diff(first) - WINDOW, np.full(len(roles), WINDOW)], 1)
+            role[first[0]:first[-1]] = np.repeat(np.stack([roles, np.zeros_like(roles)], 1).ravel(), lengths.ravel())
             seen, which = np.unique(grams[ORDER:], return_inverse=True)
             role = role[ORDER:]
             parts.append((seen, np.bincount(which[role == _TOXIC], minlength=len(seen)),
@@ -163,9 +167,9 @@ def _peaks(shared, keep: list[str]):
                 grams, first = _grams(part.column("_text"))
                 sums = np.concatenate([[0], np.cumsum(shared.value[grams], dtype=np.int64)])
                 means = (sums[WINDOW:] - sums[:-WINDOW]) / (16 * WINDOW)
-                # Windows begin in their text; the gap after it says nothing.
-                means = np.concatenate([means, np.zeros(WINDOW)])
-                peak = np.maximum.reduceat(means, first[:-1] - ORDER) if len(first) > 1 else np.empty(0)
+                # Windows begin in their text or just before it, and end before the next.
+                spans = np.stack([first[:-1] - ORDER, first[1:] - _APART], 1).ravel()
+                peak = np.maximum.reduceat(means, spans)[::2] if len(first) > 1 else np.empty(0)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(peak)], [*keep, "peak"])
     return peaks
 

@@ -18,6 +18,19 @@ def test_toxicity_on_held_out_labels(spark, sf001):
     assert area > 0.9
 
 
+def test_toxicity_does_not_depend_on_the_next_row(spark):
+    # Made-up texts: the "toxic" ones share one invented insult.
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["sun", "tree", "river", "stone"], k=20)) + (" grobblefink" if i % 4 == 0 else ""), "a")
+            for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    pairs = [(1000 + 2 * i + k, t, "a") for i in range(10) for k, t in enumerate([["", "sun tree"][i % 2], ["grobblefink", "stone"][i // 5]])]
+    docs = documents(spark, rows).unionByName(documents(spark, pairs).coalesce(1).sortWithinPartitions("doc_id"))
+    scores = {r._id: r.score for r in toxicity.score_toxicity(docs, labels).collect() if r._id >= 1000}
+    for first in (1000, 1002):
+        assert len({scores[i] for i in range(first, 1020, 4)}) == 1
+
+
 def test_toxicity_of_odd_rows(spark):
     # Made-up texts: the "toxic" ones share one invented insult.
     rng = random.Random(1)
