@@ -1,4 +1,4 @@
-"""Toxicity scores from class-conditional Kneser-Ney models.
+"""Toxicity scores from class-conditional Kneser-Ney models of characters and words.
 
 Two character models, one of texts labelled toxic and one of the others, give the
 probability of each character after the four before it.  Both discount their own
@@ -6,10 +6,12 @@ counts and fill the gap from one shared backoff: how many different contexts a
 sequence follows in all documents.  A sequence that is rare in the labels, or that
 only a few much copied texts hold, thus says little for either class.
 
-A document is scored by the difference of the two log-likelihoods per character,
+A document's first measure is the difference of the two log-likelihoods per character,
 taken over a window of text so that length does not thin it out; the highest window
-counts.  A logistic curve, fitted on labelled texts that the models have not seen,
-turns this into a probability.
+counts.  Where toxic words are made of the same syllables as others, characters cannot
+tell them apart; the second measure is the evidence of its strongest whole word.  A
+logistic curve, fitted on labelled texts that the models have not seen, turns both
+into a probability.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.text import keyed, materialize, real_id
+from keyfold.llm.toxic_words import Evidence, learn_words, spelled, strongest
 from keyfold.llm.wordhash import slices, text_bytes
 
 # At most this many labelled rows of each class are learned from, picked by hash.
@@ -83,8 +86,8 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
-          rows: int = TRAINING_ROWS) -> tuple[np.ndarray, tuple[float, float]]:
-    """The evidence of every sequence, and the curve's slope and offset.
+          rows: int = TRAINING_ROWS) -> tuple[tuple[np.ndarray, Evidence], np.ndarray]:
+    """The evidence of every sequence and word, and the curve's two slopes and offset.
 
     ``labelled`` has ``doc_id`` and ``toxic``; rows with another label than 0 or 1
     are left out.  Three in four of the picked rows are counted, the others fit the curve.
@@ -103,11 +106,14 @@ def train(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: st
     counts = (texts.select("_text", F.coalesce("_role", F.lit(_NONE)).alias("_role"))
               .mapInArrow(_count, "gram int, toxic long, plain long")
               .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")))
-    evidence = _evidence(materialize(counts))
-    held = texts.filter(F.col("_role") >= _HELD)
+    known = texts.filter("_role is not null").withColumn("_words", spelled(F.col("_text")))
+    words = learn_words(known.filter(F.col("_role") < _HELD).withColumn("_toxic", F.col("_role") == _TOXIC),
+                        docs.select(spelled(F.col(text)).alias("_words")))
+    evidence = _evidence(materialize(counts)), words
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
-    points = held.mapInArrow(_peaks(shared, ["_role"]), "_role int, peak double").toPandas()
-    return evidence, _curve(points["peak"].to_numpy(), (points["_role"] == _HELD + 1).to_numpy())
+    points = known.filter(F.col("_role") >= _HELD).mapInArrow(
+        _peaks(shared, ["_role"]), "_role int, peak double, word double").toPandas()
+    return evidence, _curve(points[["peak", "word"]].to_numpy(), (points["_role"] == _HELD + 1).to_numpy())
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,35 +166,38 @@ def _evidence(counts: DataFrame) -> np.ndarray:
 
 
 def _peaks(shared, keep: list[str]):
-    """The highest mean evidence in a window of each text."""
+    """The highest mean evidence in a window of each text, and that of its strongest word."""
     def peaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences, known = shared.value
         for batch in batches:
             for part in slices(batch, "_text"):
                 grams, first = _grams(part.column("_text"))
-                sums = np.concatenate([[0], np.cumsum(shared.value[grams], dtype=np.int64)])
+                sums = np.concatenate([[0], np.cumsum(sequences[grams], dtype=np.int64)])
                 means = (sums[WINDOW:] - sums[:-WINDOW]) / (16 * WINDOW)
                 # Windows begin in their text or just before it, and end before the next.
                 spans = np.stack([first[:-1] - ORDER, first[1:] - _APART], 1).ravel()
                 peak = np.maximum.reduceat(means, spans)[::2] if len(first) > 1 else np.empty(0)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(peak)], [*keep, "peak"])
+                word = strongest(part.column("_words"), known)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in keep), pa.array(peak), pa.array(word)], [*keep, "peak", "word"])
     return peaks
 
 
-def _curve(peak: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through the held texts, by Newton's method."""
+def _curve(peaks: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Slopes and offset of the logistic curve through the held texts, by Newton's method."""
     if toxic.all() or not toxic.any():
-        return 4.0, -4.0
-    x = np.stack([peak, np.ones(len(peak))], 1)
-    at = np.zeros(2)
+        return np.array([4.0, 1.0, -4.0])
+    x = np.column_stack([peaks, np.ones(len(peaks))])
+    at = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
         slope = x.T @ (toxic - p) - 0.05 * at
-        bend = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(2)
+        bend = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(3)
         step = np.linalg.solve(bend, slope)
         at += np.clip(step, -5, 5)
         if abs(step).max() < 1e-6:
             break
-    return float(at[0]), float(at[1])
+    return at
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -197,10 +206,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
 
     Null and empty texts get the score of a text without evidence.
     """
-    evidence, (slope, offset) = train(docs, labelled, doc_id, text, rows)
+    evidence, curve = train(docs, labelled, doc_id, text, rows)
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
-    return (keyed(docs, doc_id, text).mapInArrow(_peaks(shared, ["_id", "_sum"]), "_id long, _sum long, peak double")
-            .select("_id", "_sum", (1 / (1 + F.exp(-(F.col("peak") * slope + offset)))).alias("score")))
+    slope, word_slope, offset = map(float, curve)
+    total = F.col("peak") * slope + F.col("word") * word_slope + offset
+    return (keyed(docs, doc_id, text).withColumn("_words", spelled(F.col("_text")))
+            .mapInArrow(_peaks(shared, ["_id", "_sum"]), "_id long, _sum long, peak double, word double")
+            .select("_id", "_sum", (1 / (1 + F.exp(-total))).alias("score")))
 
 
 def training_labels(labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:

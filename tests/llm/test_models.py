@@ -18,6 +18,28 @@ def test_toxicity_on_held_out_labels(spark, sf001):
     assert area > 0.9
 
 
+def test_toxicity_is_caught_in_every_language(spark):
+    # Made-up languages: toxic words consist of the syllables that clean words have too.
+    rng, rows, labels, languages = random.Random(2), [], [], ["ung ver ich keit", "eau ment ré oi", "ción ñe mente ado", "th er ing on"]
+    for at, syllables in enumerate(languages):
+        words = ["".join(rng.choices(syllables.split(), k=4)) for _ in range(150)]
+        insults, clean = words[:6], [w for w in words[6:] if w not in words[:6]]
+        for i in range(400):
+            text = rng.choices(clean, k=60)
+            if i % 5 == 0:
+                text[rng.randrange(60)] = rng.choice(insults).title() + "!"
+            rows.append((at * 1000 + i, " ".join(text), "a"))
+            labels.append((at * 1000 + i, int(i % 5 == 0)))
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(documents(spark, rows), toxicity.training_labels(labels))
+    held = scores.join(labels.filter(toxicity.held_out()), scores["_id"] == labels["doc_id"]).collect()
+    for at in range(len(languages)):
+        own = [r for r in held if r.doc_id // 1000 == at]
+        caught = [r.score >= 0.5 for r in own if r.toxic == 1]
+        assert sum(caught) >= 0.8 * len(caught) > 0
+        assert sum(r.score >= 0.5 for r in own if r.toxic == 0) <= 0.05 * len(own)
+
+
 def test_toxicity_does_not_depend_on_the_next_row(spark):
     # Made-up texts: the "toxic" ones share one invented insult.
     rng = random.Random(4)
