@@ -58,15 +58,11 @@ def _union(runs: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def line_key(line: Column) -> Column:
-    """A line without white space at its ends and with A-Z lower-cased."""
-    return F.btrim(ascii_lower(line), F.lit(SPACES))
-
-
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 min_chars: int = MIN_CHARS, batches: int = BATCHES) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, plus ``n_lines`` and ``n_dropped``.
 
+    A line's key is the line without white space at its ends and with A-Z lower-cased.
     A line whose key has ``min_chars`` characters or more stays only in the document
     with the smallest id that holds it, there with all its repeats.  Shorter lines
     always stay.  A null or empty text is one empty line and stays as it is.  Rows
@@ -74,7 +70,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one document.  Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     rows = keyed(docs, doc_id, text)
-    key = line_key(F.col("_text"))  # once for the whole text; ends are trimmed per line
+    # Lower-cased once for the whole text; trimmed per line, as blank lines count as positions.
+    key = ascii_lower(F.col("_text"))
     lines = materialize(
         rows.select("_id", "_sum", F.posexplode(F.split(key, "\n", -1)).alias("_at", "_part"))
         .select("_id", "_sum", "_at", F.btrim("_part", F.lit(SPACES)).alias("_part"))

@@ -25,6 +25,12 @@ def test_lines_stay_in_the_first_document_only(spark):
     assert tally((r[0], r[1] or "", r[2], r[3]) for r in got) == tally(want)
 
 
+def test_repeated_line_after_leading_blank_lines(spark):
+    rows = [(1, "repeated line", "a"), (2, "\n \n\nrepeated line\nits own line\n\n", "a")]
+    got = line_dedup.dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "n_dropped").collect()
+    assert tally(tuple(r) for r in got) == [(1, "repeated line", 1, 0), (2, "\n \n\nits own line\n\n", 7, 1)]
+
+
 def test_passages_stay_in_the_first_document_only(spark):
     size, first = 50, {}
     split = [(i, WORD.findall(t or "")) for i, t, _ in texts()]
