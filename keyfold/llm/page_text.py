@@ -37,6 +37,14 @@ ASIDE_NAMES = re.compile(
     r"contentinfo|complementary|search)(?:$|[\s_-])")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+# Start tags that end an open paragraph, and elements that an end tag inside does not end.
+ENDS_P = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer "
+                   "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split())
+LISTS = frozenset("ul ol menu".split())
+CELLS = frozenset("td th caption".split())
+TABLE = frozenset("table thead tbody tfoot tr td th caption body html".split())
+# Stands for a comment or an element without text.
+PASSED = "wbr"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
@@ -52,7 +60,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         at = match.end()
         if match[3] is None:  # a comment or an element without text: as if not there
             yield tag, text
-            tag = "i"
+            tag = PASSED
             continue
         yield tag, text
         tag = match[2] + match[3].lower()
@@ -61,29 +69,57 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
     yield tag, page[at:]
 
 
+def _kept(opened: list[str], tag: str, name: str) -> int:
+    """How many of the ``opened`` elements stay open at ``tag``, by the rules of HTML.
+
+    Paragraphs and list items may lack an end tag; an end tag ends all elements inside its own.
+    """
+    start = tag[0] != "/"
+    if start and name != "li" and name not in ENDS_P:
+        return len(opened)
+    for i in range(len(opened) - 1, -1, -1):
+        other = opened[i]
+        if other == name if not start else other == "p" or other == name == "li":
+            # An item's last paragraph ends with the item.
+            return _kept(opened[:i], tag, name) if start and other == "p" and name == "li" else i
+        if start:
+            if other not in INLINE and (name != "li" or other in LISTS or other in CELLS):
+                break
+        elif name in INLINE and other not in INLINE or other in CELLS and name not in TABLE:
+            break
+    return len(opened)
+
+
 def _running(page: str) -> Iterator[tuple[str, str]]:
     """The tokens outside of menus, forms, adverts and the like.
 
-    Depth is counted per element name, so a part ends at its own end tag even if
-    tags inside it were never closed.
+    Such a part ends at its own end tag, at that of an element around it, or at a start
+    tag that ends it, even if tags inside it were never closed.
     """
+    opened: list[str] = []
     inside, depth = "", 0
     in_article = 0
     for tag, text in tokens(page):
         name = tag.strip("/!")
+        if name and tag != PASSED:
+            kept = _kept(opened, tag, name)
+            own_end = tag[0] == "/" and kept == depth and name == inside
+            del opened[kept:]
+            if tag[0] != "/" and name not in VOID:
+                opened.append(name)
         if inside:
-            if name == inside:
-                depth += -1 if tag[0] == "/" else 1
-            if depth > 0:
+            if not name or tag == PASSED or kept > depth:
                 continue
-            inside = ""
-            yield "/" + name, text
-            continue
+            ended, inside = inside, ""
+            if own_end:
+                yield "/" + ended, text
+                continue
+            yield "/" + ended, ""
         if name in ("article", "main"):
             in_article += -1 if tag[0] == "/" else 1
         aside = name in ASIDE or tag.endswith("!") and name not in ("html", "body", "article", "main")
         if (aside or name == "header" and in_article <= 0) and tag[0] != "/" and name not in VOID:
-            inside, depth = name, 1
+            inside, depth = name, len(opened) - 1
             continue
         yield tag, text
 

@@ -97,3 +97,12 @@ def test_page_text(spark):
     assert got[0].text == f"Flood news today {plain} {plain}" and got[0].n_chars == len(got[0].text)
     assert [(got[i].text, got[i].n_chars) for i in (20, 21, 22)] == [("", 0)] * 3
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_left_out_parts_end_without_their_end_tags():
+    for page in ('<div><p class="ad">Buy now<p>First paragraph</p></div>',
+                 '<ul><li class="ad">Buy <b>now</b><li>First paragraph</ul>',
+                 '<div><div class="ad"><p>Buy now</div></div><p>First paragraph',
+                 '<section><span class="ad">Buy now</section><p>First paragraph</p>',
+                 '<ul><li class="ad"><p>Buy<ul><li>now</ul>today<li>First paragraph</ul>'):
+        assert page_text.main_text(page, {}) == "First paragraph"
