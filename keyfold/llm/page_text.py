@@ -4,8 +4,9 @@ A page becomes a row of words and tags.  Words score one point each, tags cost
 points, and one linear scan finds the run with the highest sum: the article, since
 menus, adverts and footers are short texts between many tags.  What a tag costs is
 learned from pages that mark their article themselves: the more often a tag stands
-outside, the closer its cost comes to the longest text found there, so that no run
-gains by reaching over it.  Elements that never hold running text (scripts, forms,
+outside, the closer its cost comes to half a typical text of an article.  A tag that
+never stands inside costs the longest text found outside, so that no run gains by
+reaching over it.  Elements that never hold running text (scripts, forms,
 menus, comment threads) are left out before the scan.
 """
 
@@ -15,6 +16,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from statistics import median
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -126,7 +128,7 @@ def _running(page: str) -> Iterator[tuple[str, str]]:
 
 def learn_costs(pages: Iterator[str]) -> dict[str, float]:
     """Points that each tag costs, from pages with exactly one ``article`` element."""
-    within, outside, longest = Counter(), Counter(), 20
+    within, outside, longest, lengths = Counter(), Counter(), 20, []
     for page in pages:
         inside = False
         for tag, text in _running(page):
@@ -137,9 +139,15 @@ def learn_costs(pages: Iterator[str]) -> dict[str, float]:
                 inside = False
                 outside[tag] += 1
                 within[tag] -= 1
+            words = len(text.split())
             if not inside:
-                longest = max(longest, len(text.split()))
-    return {tag: TAG_COST + longest * outside[tag] / (outside[tag] + within[tag]) for tag in within | outside}
+                longest = max(longest, words)
+            elif words and tag.strip("/") not in INLINE:
+                lengths.append(words)
+    # Half a typical text of an article, so that it pays for the tags at both its ends.
+    typical = min(20, median(lengths) / 2) if lengths else 20
+    return {tag: TAG_COST + (typical * outside[tag] / (outside[tag] + within[tag]) if within[tag] else longest)
+            for tag in within | outside}
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:

@@ -106,3 +106,10 @@ def test_left_out_parts_end_without_their_end_tags():
                  '<section><span class="ad">Buy now</section><p>First paragraph</p>',
                  '<ul><li class="ad"><p>Buy<ul><li>now</ul>today<li>First paragraph</ul>'):
         assert page_text.main_text(page, {}) == "First paragraph"
+
+
+def test_article_is_whole_where_paragraphs_stand_outside_too():
+    paragraphs = [f"<p>{' '.join([f'word{i}'] * 30)}</p>" for i in range(9)]
+    page = "<body><article>" + "".join(paragraphs) + "</article><p>" + "outside " * 200 + "</p></body>"
+    costs = page_text.learn_costs(iter([page] * 5))
+    assert page_text.main_text(page, costs).split() == [f"word{i}" for i in range(9) for _ in range(30)]
