@@ -12,10 +12,11 @@ with one row per partition, small by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.session import checkpoint_root, work_path
+from keyfold.sources import hadoopfs
 
 # A written table below this many bytes may be broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -66,3 +67,24 @@ def estimated_bytes(df: DataFrame) -> int:
     """The planner's size estimate of ``df``: the file size for written tables."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size if isinstance(size, int) else size.toString())
+
+
+class Stages:
+    """Written stages of one job, of which only the latest is kept.
+
+    For loops that rewrite a table in each pass: once a stage is complete, nothing
+    reads the one before it.  Only folders that this object wrote are deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._last: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the previous stage, then delete that stage."""
+        path = work_path(self.spark, "stage")
+        df.write.parquet(path)
+        if self._last is not None:
+            hadoopfs.delete_folder(self.spark, self._last)
+        self._last = path
+        return self.spark.read.parquet(path)

@@ -51,6 +51,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and all in it; callers pass only folders they wrote themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> list[tuple[str, int, int]]:
     """(path, length, modification millis) of files in ``folder`` matching ``glob``.
 
