@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm import (decontaminate, host_quality, line_dedup, mixing, near_duplicates,
-                         page_text, repeated_passages, secret_scan, toxicity, url_filter)
+                         page_text, ranked_search, repeated_passages, secret_scan, sharding, toxicity,
+                         url_filter, vector_codes)
 from keyfold.llm.text import real_id
 
 
@@ -95,3 +96,28 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
     return page_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of each document and its place there; shards have nearly equal bytes."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    rows = sharding.assign_shards(docs).select(
+        "doc_id", sharding.row_size(F.col("text")).alias("size"),
+        sharding.text_checksum(F.col("text")).alias("text_crc32"), "shard")
+    return sharding.number_slots(rows, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short codes of the embeddings, and the squared error of each row and each label."""
+    coded = vector_codes.encode_vectors(_table(spark, base_dir, "embeddings"), keep=("label",))
+    by_label = coded.rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.rows.join(by_label, F.col("label").eqNullSafe(F.col("_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(coded.digest()).alias("codebooks_sha256"))
