@@ -88,7 +88,7 @@ def upload_checks(groups: DataFrame) -> DataFrame:
     """Per upload with records: counts and the first reason its import fails.
 
     Columns: upload_id, total (non-blank records), keys (distinct non-NULL
-    keys), reason (NULL when the import would succeed).
+    keys), reason, error_type and error (all NULL when the import would succeed).
     """
     three = F.col("three")
     per = groups.groupBy("upload_id").agg(
@@ -103,8 +103,16 @@ def upload_checks(groups: DataFrame) -> DataFrame:
         .when(F.col("null_skus") > 0, F.lit(NULL_SKU))
         .when(F.col("null_names") > 0, F.lit(NULL_NAME))
     )
+    error_type = (F.when(reason == FIELD_COUNT, F.lit("FieldCountError"))
+                  .when(reason.isNotNull(), F.lit("NotNullViolation")))
+    error = (
+        F.when(reason == FIELD_COUNT, F.format_string("%d of %d records do not have three fields", "bad_width", "total"))
+        .when(reason == NULL_SKU, F.format_string("%d of %d records have no sku", "null_skus", "total"))
+        .when(reason == NULL_NAME, F.format_string("%d of %d products have no name", "null_names", "keys"))
+    )
     return per.select("upload_id", F.col("total").cast("bigint").alias("total"),
-                      F.col("keys").cast("bigint").alias("keys"), reason.alias("reason"))
+                      F.col("keys").cast("bigint").alias("keys"), reason.alias("reason"),
+                      error_type.alias("error_type"), error.alias("error"))
 
 
 class FeedView:
@@ -128,14 +136,14 @@ class FeedView:
 def upload_status(uploads: DataFrame, checks: DataFrame) -> DataFrame:
     """Every given upload with its check results; no records means success.
 
-    Columns: upload_id, total, keys, reason, status.
+    Columns: upload_id, total, keys, reason, error_type, error, status.
     """
     joined = uploads.select("upload_id").join(checks, "upload_id", "left")
     return joined.select(
         "upload_id",
         F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
         F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
-        "reason",
+        "reason", "error_type", "error",
         F.when(F.col("reason").isNull(), F.lit("SUCCESS"))
         .otherwise(F.lit("FAILURE")).alias("status"),
     )

@@ -162,6 +162,7 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
         F.when(ok, F.col("total")).alias("total"),
         F.when(ok, F.col("keys") - F.coalesce("made", F.lit(0))).alias("updated"),
         F.when(ok, F.coalesce("made", F.lit(0)).cast("bigint")).alias("created"),
+        "error_type", "error",
     )
     new_last = created.agg(F.coalesce(F.max("id"), F.lit(last_id)).alias("last_id"))
     return ImportRun(final, report, keys, new_last)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +9,10 @@ from keyfold.operators import imports as imp
 from keyfold.operators.feed import FeedView
 from keyfold.operators.search import list_products
 from keyfold.plans.common import catalog_store, first_upload_id, table
+from keyfold.sources.ledger import ImportLedger
 from keyfold.sources.tables import VersionedTable
 
 
-def _append_report(store: VersionedTable, report: DataFrame) -> None:
-    """Append report rows to the store's audit table (one row per import)."""
-    report.write.mode("append").parquet(os.path.join(store.root, "_imports"))
-
-
 def merge_into_store(store: VersionedTable, order: DataFrame, feed_rows: DataFrame,
                      job: str) -> imp.ImportRun:
     """Run the imports of ``order`` against the store's latest version.
@@ -41,7 +35,7 @@ def merge_into_store(store: VersionedTable, order: DataFrame, feed_rows: DataFra
                     summary={"created": int(counts["created"]),
                              "updated": int(counts["updated"]),
                              "total": int(counts["total"])})
-    _append_report(store, report)  # after the catalog, so that it never runs ahead
+    ImportLedger(store).record(report)  # after the catalog, so that it never runs ahead
     return run
 
 
@@ -93,7 +87,7 @@ def import_report(spark: SparkSession, base_dir: str) -> DataFrame:
     store = catalog_store(spark, base_dir)
     order = imp.arrival_order(table(spark, base_dir, "uploads"))
     merge_into_store(store, order, table(spark, base_dir, "feed_rows"), job="import run")
-    return spark.read.parquet(os.path.join(store.root, "_imports")).select(
+    return ImportLedger(store).rows().select(
         "upload_id", "seq", "status", "reason", "total", "updated", "created")
 
 

@@ -51,11 +51,14 @@ PROBE_RESULT = T.StructType([
 ])
 
 IMPORT_REPORT = T.StructType([
-    T.StructField("upload_id", T.LongType(), False),
+    T.StructField("upload_id", T.LongType(), True),
+    T.StructField("stored_name", T.StringType(), True),
     T.StructField("seq", T.LongType(), True),
-    T.StructField("status", T.StringType(), False),
+    T.StructField("status", T.StringType(), True),
     T.StructField("reason", T.StringType(), True),
     T.StructField("total", T.LongType(), True),
     T.StructField("updated", T.LongType(), True),
     T.StructField("created", T.LongType(), True),
+    T.StructField("error_type", T.StringType(), True),
+    T.StructField("error", T.StringType(), True),
 ])

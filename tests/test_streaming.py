@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from oracle import rows_of
 from model import replay_products
 from keyfold.operators.delivery import RecordedTransport
+from keyfold.plans import streams as plans
 from keyfold.schemas import PRODUCTS
+from keyfold.sources.ledger import ImportLedger
 from keyfold.sources.tables import VersionedTable
 from keyfold.streaming import deliveries as SD
 from keyfold.operators.replay import replay_requests
 from keyfold.streaming import requests as SR
-from keyfold.streaming.imports import stream_import
+from keyfold.streaming.imports import import_reports, stream_import
 
 
 def _split(spark, base, name, parts, folder):
@@ -139,3 +141,49 @@ def test_write_that_died_before_its_marker_can_be_repeated(spark):
     assert store.latest() is None
     store.write(row)
     assert _products(store) == [tuple(row.first())]
+
+
+def _csv(landing, name, at, data):
+    """A made-up upload that landed ``at`` seconds after the first."""
+    with open(os.path.join(landing, name), "wb") as f:
+        f.write(data)
+    os.utime(os.path.join(landing, name), (1_700_000_000 + at,) * 2)
+
+
+def test_ledger_has_each_file_once_across_restarts(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, ckpt = os.path.join(work, "landing"), os.path.join(work, "ckpt")
+    os.makedirs(landing)
+    store = VersionedTable(spark, os.path.join(work, "catalog"), PRODUCTS)
+    head = b"name,sku,description\n"
+    _csv(landing, "a.csv", 1, b"")
+    _csv(landing, "b.csv", 2, head + b"Bolt,B-1,steel\nNut,N-1,\n")
+    _csv(landing, "c.CSV", 3, head + b"Bolt,B-2\n")
+    _csv(landing, "note.txt", 3, b"not a feed")
+    _csv(landing, "d.csv", 4, b"")
+    _csv(landing, "e.csv", 5, head + b"Bolt,b-1,brass\n,,\n")
+    stream_import(spark, landing, store, ckpt, files_per_batch=2)
+    _forget_last_commit(ckpt)
+    _csv(landing, "f.csv", 6, head + b"\xff\xfe,X-1,\n")
+    _csv(landing, "g.csv", 7, head + b'"Nut,N-1,\n')
+    _csv(landing, "h.csv", 8, head + b"Nut,n-1,brass\nRod,R-1,\nRod,r-1,\n")
+    stream_import(spark, landing, store, ckpt, files_per_batch=2)
+    _csv(landing, "i.csv", 9, b"")
+    stream_import(spark, landing, store, ckpt, files_per_batch=2)
+    rows = import_reports(store).orderBy("seq").collect()
+    assert [(r.stored_name, r.seq, r.reason, r.total, r.updated, r.created) for r in rows] == [
+        ("a.csv", 1, None, 0, 0, 0), ("b.csv", 2, None, 2, 0, 2), ("c.CSV", 3, "field_count", None, None, None),
+        ("d.csv", 4, None, 0, 0, 0), ("e.csv", 5, "null_sku", None, None, None),
+        ("f.csv", 6, "invalid_utf8", None, None, None), ("g.csv", 7, "unclosed_quote", None, None, None),
+        ("h.csv", 8, None, 3, 1, 1), ("i.csv", 9, None, 0, 0, 0)]
+    assert all((r.status == "FAILURE") == (r.error_type is not None) == (r.error is not None) for r in rows)
+    assert ImportLedger(store).outcome("c.CSV").first()["error"] == "1 of 1 records do not have three fields"
+    assert [r[1] for r in _products(store)] == ["B-1", "n-1", "R-1"]
+
+
+def test_streams_read_tables_kept_as_files_or_folders(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("products", "product_requests", "deliveries", "replies"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for job in (plans.stream_product_requests, plans.stream_webhook_deliveries):
+        assert sorted(job(spark, sf0001).collect(), key=repr) == sorted(job(spark, folder).collect(), key=repr)
