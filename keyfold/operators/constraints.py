@@ -1,46 +1,49 @@
-"""Constraint checks run before a table version is written.
+"""Constraint checks run before a table version is committed.
 
-Spark does not enforce NOT NULL or uniqueness on files, so a job checks the
-rows it is about to write and refuses to write a version with violations.
+Spark does not enforce NOT NULL or uniqueness on files, so the table store checks the
+rows of a new version and refuses to commit one with violations.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.functions import catalog_key
+from keyfold.schemas import PRODUCTS
 
 
 class ConstraintViolation(Exception):
     """A table version was refused because some rows break its constraints."""
 
 
-def catalog_violations(catalog: DataFrame) -> DataFrame:
+def table_violations(table: DataFrame, schema: T.StructType = PRODUCTS) -> DataFrame:
     """One row per violation: kind, id, key, n.
 
-    kinds: null_id, null_sku, null_name, null_active (one per row, n = 1);
-    dup_id (an id on several rows, key NULL); dup_key (a ``lower(sku)`` on
-    several rows, id NULL).
+    kinds: null_<column> for each column that ``schema`` requires (one per row, n = 1);
+    dup_id (an id on several rows, key NULL); for tables with a sku also dup_key (a
+    ``lower(sku)`` on several rows, id NULL).  One scan and one shuffle find them all.
     """
-    c = catalog.select("id", "sku", "name", "active", catalog_key("sku").alias("key"))
-    nulls = None
-    for col in ("id", "sku", "name", "active"):
-        part = c.filter(F.col(col).isNull()).select(
-            F.lit(f"null_{col}").alias("kind"), "id", "key", F.lit(1).cast("bigint").alias("n"))
-        nulls = part if nulls is None else nulls.unionByName(part)
-    dup_id = (c.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select(F.lit("dup_id").alias("kind"), "id",
-                                      F.lit(None).cast("string").alias("key"), "n"))
-    dup_key = (c.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-               .filter("n > 1").select(F.lit("dup_key").alias("kind"),
-                                       F.lit(None).cast("bigint").alias("id"), "key", "n"))
-    return nulls.unionByName(dup_id).unionByName(dup_key)
-
-
-def require_valid_catalog(catalog: DataFrame) -> None:
-    """Raise ``ConstraintViolation`` when the catalog breaks a constraint."""
-    bad = catalog_violations(catalog).limit(5).collect()
+    no_id, no_key = F.lit(None).cast("long"), F.lit(None).cast("string")
+    key = catalog_key("sku") if "sku" in schema.fieldNames() else no_key
+    row = F.monotonically_increasing_id()
+
+    def check(kind: str, applies, id_, key_, row_):
+        return F.when(applies, F.struct(F.lit(kind).alias("kind"), id_.alias("id"), key_.alias("key"), row_.alias("row")))
+
+    checks = [check(f"null_{f.name}", F.col(f.name).isNull(), F.col("id"), key, row)
+              for f in schema.fields if not f.nullable]
+    checks += [check("dup_id", F.col("id").isNotNull(), F.col("id"), no_key, no_id),
+               check("dup_key", key.isNotNull(), no_id, key, no_id)]
+    found = table.select(F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("c")).select("c.*")
+    return (found.groupBy("kind", "id", "key", "row").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("row").isNotNull() | (F.col("n") > 1)).select("kind", "id", "key", "n"))
+
+
+def require_valid(table: DataFrame, schema: T.StructType) -> None:
+    """Raise ``ConstraintViolation`` when ``table`` breaks a constraint."""
+    bad = table_violations(table, schema).limit(5).collect()
     if bad:
         raise ConstraintViolation(
-            "catalog version refused: " + ", ".join(f"{r.kind}({r.id}, {r.key})" for r in bad))
+            "table version refused: " + ", ".join(f"{r.kind}({r.id}, {r.key})" for r in bad))

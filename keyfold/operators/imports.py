@@ -277,3 +277,20 @@ def import_progress(summary: DataFrame) -> DataFrame:
         truncated_percent(F.col("updated") + F.col("created"), F.col("total"), 100)
         .alias("final"),
     )
+
+
+def upload_writes(uploads: DataFrame, feed: FeedView) -> DataFrame:
+    """The records that successful uploads write, as upserts for a replay.
+
+    Columns: _time (arrival), _source (0), _seq, and those of
+    :func:`keyfold.operators.replay.normalize_requests` but ``at``.
+    """
+    good = (upload_status(uploads, feed.checks).filter("status = 'SUCCESS'").select("upload_id")
+            .join(uploads.select("upload_id", "uploaded_at"), "upload_id"))
+    none = F.lit(None)
+    return feed.winners.join(good, "upload_id").select(
+        F.col("uploaded_at").alias("_time"), F.lit(0).alias("_source"), F.col("upload_id").alias("_seq"),
+        none.cast("long").alias("request_id"), none.cast("string").alias("action"),
+        none.cast("long").alias("product_id"), F.lit("upsert").alias("kind"), F.lit(False).alias("rejected"),
+        "key", "sku", "name", "description", none.cast("boolean").alias("active"),
+        F.lit(True).alias("sets_sku"), "upload_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.operators import search as S
-from keyfold.operators.constraints import catalog_violations, require_valid_catalog
+from keyfold.operators.constraints import table_violations
 from keyfold.plans.common import table
 from keyfold.schemas import PRODUCTS
 from keyfold.session import work_path
@@ -42,15 +42,13 @@ def search_match_count(spark: SparkSession, base_dir: str, search: str = "",
 
 def check_catalog_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     """NOT NULL and uniqueness violations of the catalog as given."""
-    return catalog_violations(table(spark, base_dir, "products"))
+    return table_violations(table(spark, base_dir, "products"))
 
 
 def table_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the catalog as a new version and read the latest version back."""
     store = VersionedTable(spark, work_path(spark, "roundtrip"), PRODUCTS)
-    products = table(spark, base_dir, "products")
-    require_valid_catalog(products)
-    store.write(products, job="roundtrip")
+    store.write(table(spark, base_dir, "products"), job="roundtrip")
     return store.read()
 
 

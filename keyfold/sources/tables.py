@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.operators.constraints import require_valid
 from keyfold.sources import hadoopfs
 
 
@@ -99,14 +100,17 @@ class VersionedTable:
 
         ``last_id`` never falls: it is the larger of the given value and the
         previous version's.  Without a given value the largest id written
-        counts too.
+        counts too.  Rows that break the table's constraints raise
+        ``ConstraintViolation``, and the version read stays the one before.
         """
         prev = self.latest()
         number = (prev.version + 1) if prev else 1
         data_path = os.path.join(self.root, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
         df.select([f.name for f in self.schema.fields]).write.parquet(data_path)
+        written = self.spark.read.parquet(data_path)
+        require_valid(written, self.schema)
         if last_id is None:
-            last_id = _max_id(self.spark.read.parquet(data_path), self.id_column)
+            last_id = _max_id(written, self.id_column)
         floor = max(int(prev.last_id or 0) if prev else 0, int(last_id))
         return self._mark(number, data_path, floor, job, summary or {})
 

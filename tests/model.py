@@ -105,15 +105,37 @@ def url_normal(url):
     return f"{scheme}://{host}{port}{rest}"
 
 
-def replay_products(products, requests):
+def rebuild(products, uploads, feed_rows, requests):
+    """Apply uploads and requests in the order they arrived; returns (catalog, misses, report)."""
+    cat, report, waiting = Catalog(products), {}, arrival(uploads)
+
+    def import_until(time):
+        while waiting and (time is None or waiting[0]["uploaded_at"] <= time):
+            upload = waiting.pop(0)["upload_id"]
+            report[upload] = import_upload(cat, upload_records(feed_rows, upload))
+
+    latest = None
+
+    def before(request):
+        nonlocal latest
+        latest = request["requested_at"] if latest is None else max(latest, request["requested_at"])
+        import_until(latest)
+
+    _, misses = replay_products(products, requests, cat, before)
+    import_until(None)
+    return cat, misses, report
+
+
+def replay_products(products, requests, cat=None, before=lambda request: None):
     """Apply the product request log; returns (catalog, misses)."""
-    cat = Catalog(products)
+    cat = cat or Catalog(products)
     reqs = {}
     for r in requests:
         reqs.setdefault(r["request_id"], r)
     misses = []
     for rid in sorted(reqs):
         r = reqs[rid]
+        before(r)
         act = r["action"]
         if act == "create":
             if r["sku"] is None or r["name"] is None:
