@@ -45,7 +45,7 @@ class Reply:
     status_code: int | None
     body: str | None
     error: str | None
-    seconds: float
+    seconds: float | None  # until the answer or failure; None if nothing was reached
 
 
 class HttpTransport:
@@ -111,10 +111,42 @@ class RecordedTransport:
                 if a["attempt"] == attempt:
                     return Reply(a["status_code"], a["body"], a["error"],
                                  (a["latency_ms"] or 0) / 1000.0)
-            return Reply(None, None, UNREACHABLE, 0.0)
+            return Reply(None, None, UNREACHABLE, None)
         return send
 
 
+def _attempts(send, row: dict, retries: int, backoff_s: float, sleep):
+    """Send ``row`` until a status code comes back or the retries are used up.
+
+    Yields each attempt's number, its reply and the pause after it.
+    """
+    for attempt in range(1, retries + 2):
+        reply = send(row, attempt)
+        last = reply.status_code is not None or attempt > retries
+        pause = 0.0 if last else backoff_s * (2 ** (attempt - 1))
+        yield attempt, reply, pause
+        if last:
+            return
+        sleep(pause)
+
+
+def _attempt_loop(send, retries: int, backoff_s: float, sleep):
+    def run(batches):
+        for batch in batches:
+            sent = [(row["_key"], attempt, reply.status_code, reply.error if reply.status_code is None else None,
+                     None if reply.seconds is None else round(reply.seconds * 1000))
+                    for row in batch.to_pylist()
+                    for attempt, reply, _ in _attempts(send, row, retries, backoff_s, sleep)]
+            columns = zip(*sent) if sent else [()] * len(_ATTEMPT_ARROW)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(columns, _ATTEMPT_ARROW)], schema=_ATTEMPT_ARROW)
+    return run
+
+
+_ATTEMPT_ARROW = pa.schema([("key", pa.int64()), ("attempt", pa.int32()), ("status_code", pa.int32()),
+                            ("error", pa.string()), ("latency_ms", pa.int32())])
+
+
 def _retry_loop(send, retries: int, backoff_s: float, sleep, text_chars: int):
     def run(batches):
         for batch in batches:
@@ -122,16 +154,9 @@ def _retry_loop(send, retries: int, backoff_s: float, sleep, text_chars: int):
             out = {"key": [], "attempts": [], "status_code": [], "text": [],
                    "error": [], "elapsed": []}
             for row in rows:
-                attempts, elapsed, reply = 0, 0.0, None
-                while True:
-                    attempts += 1
-                    reply = send(row, attempts)
-                    elapsed += reply.seconds
-                    if reply.status_code is not None or attempts > retries:
-                        break
-                    pause = backoff_s * (2 ** (attempts - 1))
-                    sleep(pause)
-                    elapsed += pause
+                elapsed = 0.0
+                for attempts, reply, pause in _attempts(send, row, retries, backoff_s, sleep):
+                    elapsed += (reply.seconds or 0.0) + pause
                 ok = reply.status_code is not None
                 out["key"].append(row["_key"])
                 out["attempts"].append(attempts)
@@ -160,17 +185,33 @@ def deliver(requests: DataFrame, transport, key: str = "delivery_id",
     error, elapsed.  ``headers`` (map) and ``timeout_s`` are used when
     present.  Credentials such as a webhook secret are never read.
     """
-    spark = requests.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    loop = _retry_loop(transport.sender(), retries, backoff_s, sleep, text_chars)
+    return _send(requests, transport, key, loop, _RESULT_SPARK, partitions)
+
+
+def deliver_attempts(requests: DataFrame, transport, key: str = "delivery_id",
+                     retries: int = DEFAULT_RETRIES, backoff_s: float = 1.0,
+                     sleep: Callable[[float], None] = time.sleep, partitions: int | None = None) -> DataFrame:
+    """POST as :func:`deliver` does, and keep every attempt, not only the last.
+
+    Columns: key, attempt (from 1), status_code, error (NULL beside a status code),
+    latency_ms (NULL where nothing was reached).  Only the last attempt of a delivery can
+    have a status code.
+    """
+    loop = _attempt_loop(transport.sender(), retries, backoff_s, sleep)
+    return _send(requests, transport, key, loop, "key long, attempt int, status_code int, error string, latency_ms int",
+                 partitions)
+
+
+def _send(requests: DataFrame, transport, key: str, loop, schema: str, partitions: int | None) -> DataFrame:
+    """Run ``loop`` over all requests once and keep what it returns."""
+    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(key).cast("long").alias("_key"), "url", "payload"]
     for optional in ("headers", "timeout_s"):
         if optional in requests.columns:
             cols.append(optional)
     prepared = transport.prepare(requests.select(*cols))
-    sent = (prepared.repartition(n, "_key")
-            .mapInArrow(_retry_loop(transport.sender(), retries, backoff_s, sleep, text_chars),
-                        _RESULT_SPARK))
-    return materialize(sent).withColumnRenamed("key", key)
+    return materialize(prepared.repartition(n, "_key").mapInArrow(loop, schema)).withColumnRenamed("key", key)
 
 
 def no_sleep(_seconds: float) -> None:

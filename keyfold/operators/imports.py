@@ -58,6 +58,7 @@ class ImportRun:
     report: DataFrame    # one row per admitted upload
     keys: DataFrame      # one row per key touched by a successful upload
     last_id: DataFrame   # one row: the catalog's last id after the run
+    writes: DataFrame    # upload_id, seq, key, sku, name, description: winners that were applied
 
 
 def single_upload_order(spark, upload_id: int) -> DataFrame:
@@ -145,7 +146,7 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
     )
     keys = rows.filter(touched).select(
         "id", "key", "is_new",
-        F.when(F.col("is_new"), F.col("first_upload")).alias("created_by"),
+        F.when(F.col("is_new"), F.col("first_upload")).alias("created_by"), "active",
         (F.col("uploads") - F.when(F.col("is_new"), 1).otherwise(0))
         .cast("bigint").alias("updates"),
         F.col("last.upload_id").alias("last_upload"),
@@ -165,7 +166,8 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
         "error_type", "error",
     )
     new_last = created.agg(F.coalesce(F.max("id"), F.lit(last_id)).alias("last_id"))
-    return ImportRun(final, report, keys, new_last)
+    return ImportRun(final, report, keys, new_last,
+                     held.select("upload_id", "seq", "key", "sku", "name", "description"))
 
 
 # -- one upload --------------------------------------------------------------

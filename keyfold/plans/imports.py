@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators import imports as imp
-from keyfold.operators.feed import FeedView
+from keyfold.operators import history
+from keyfold.operators.delivery import RecordedTransport, no_sleep
+from keyfold.operators.feed import FeedView, admitted_uploads, upload_status
+from keyfold.operators.outbox import Outbox
 from keyfold.operators.search import list_products
 from keyfold.plans.common import catalog_store, first_upload_id, table
+from keyfold.session import work_path
 from keyfold.sources.ledger import ImportLedger
 from keyfold.sources.tables import VersionedTable
 
 
+IMPORT_COMPLETED = "import.completed"
+
+
 def merge_into_store(store: VersionedTable, order: DataFrame, feed_rows: DataFrame,
                      job: str) -> imp.ImportRun:
     """Run the imports of ``order`` against the store's latest version.
@@ -76,6 +85,57 @@ def import_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read()
 
 
+def import_and_notify(store: VersionedTable, upload_id: int, feed_rows: DataFrame, webhooks: DataFrame,
+                      transport, outbox: Outbox, **options) -> DataFrame | None:
+    """Import one upload, then tell every enabled webhook that listens for completed imports.
+
+    The merged catalog is written first, then the messages, then they are sent; a run
+    that was stopped can be repeated and goes on where it was.  Returns one row per
+    message with its result, or None if the import failed.
+    """
+    job = f"import {upload_id}"
+    done = next((v for v in store.newest_first() if v.job == job), None)
+    if done is None:
+        merge_into_store(store, imp.single_upload_order(store.spark, upload_id),
+                         feed_rows.filter(F.col("upload_id") == upload_id), job=job)
+        done = store.latest()
+        if done is None or done.job != job:
+            return None
+    counts = {"event": IMPORT_COMPLETED, **{c: done.summary[c] for c in ("created", "updated", "total")}}
+    listening = webhooks.filter(F.col("enabled") & (F.col("event") == IMPORT_COMPLETED))
+    event = f"import-{upload_id}"
+    outbox.post(event, listening.select(F.col("id").alias("webhook_id"), "url", F.lit(json.dumps(counts)).alias("payload")))
+    return outbox.send(event, transport, **options)
+
+
+def import_then_notify(spark: SparkSession, base_dir: str, upload_id: int | None = None) -> DataFrame:
+    """Import one upload and return what each notified webhook answered.
+
+    By default the upload with the smallest id that does not fail.
+    """
+    feed_rows = table(spark, base_dir, "feed_rows")
+    if upload_id is None:
+        status = upload_status(admitted_uploads(table(spark, base_dir, "uploads")), FeedView(feed_rows).checks)
+        upload_id = status.filter("status = 'SUCCESS'").agg(F.min("upload_id")).first()[0]
+    results = None if upload_id is None else import_and_notify(
+        catalog_store(spark, base_dir), upload_id, feed_rows, table(spark, base_dir, "webhooks"),
+        RecordedTransport(table(spark, base_dir, "replies")), Outbox(spark, work_path(spark, "outbox")), sleep=no_sleep)
+    if results is None:
+        return spark.createDataFrame([], "webhook_id long, url string, payload string, attempts int, status_code int, error string")
+    return results
+
+
+def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of every product during the run of all imports."""
+    return history.product_history(*[table(spark, base_dir, t) for t in ("products", "uploads", "feed_rows")])
+
+
+def edits_lost_to_imports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose latest manual edit was overwritten by a later import."""
+    return history.edits_lost_to_imports(
+        *[table(spark, base_dir, t) for t in ("products", "uploads", "feed_rows", "product_requests")])
+
+
 def _run(spark: SparkSession, base_dir: str) -> imp.ImportRun:
     products = table(spark, base_dir, "products")
     order = imp.arrival_order(table(spark, base_dir, "uploads"))
@@ -272,6 +332,24 @@ SELECT upload_id,
 FROM ({IMPORT_SUMMARY_SQL}) WHERE status = 'SUCCESS'
 """
 
+# Names of only white space do not count as edits of a form.
+_EDGE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+
+EDITS_LOST_TO_IMPORTS_SQL = f"""
+WITH good AS (
+  SELECT u.upload_id, u.uploaded_at FROM uploads u LEFT JOIN {_STATUS} st USING (upload_id)
+  WHERE lower(u.file_name) LIKE '%.csv' AND NOT coalesce(st.bad_width OR st.null_sku OR st.null_name, false)),
+edits AS (
+  SELECT DISTINCT p.id, p.sku, r.request_id, r.requested_at FROM product_requests r JOIN products p ON p.id = r.product_id
+  WHERE r.action IN ('update', 'save') AND (r.name IS NOT NULL OR r.description IS NOT NULL)
+    AND (r.action = 'update' OR coalesce(regexp_replace(r.name, '{_EDGE_SPACE}', '', 'g'), '') <> '')),
+latest AS (SELECT * FROM edits QUALIFY row_number() OVER (PARTITION BY id ORDER BY request_id DESC) = 1)
+SELECT l.id, l.request_id, w.upload_id, g.uploaded_at, w.name, w.description
+FROM latest l JOIN {_WINNERS} w ON w.key = lower(l.sku) JOIN good g ON g.upload_id = w.upload_id
+WHERE g.uploaded_at > l.requested_at
+QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY g.uploaded_at, w.upload_id) = 1
+"""
+
 _MERGED_U = f"""(
   WITH st AS (SELECT coalesce((SELECT bad_width OR null_sku OR null_name FROM {_STATUS}
                                WHERE upload_id = {_U}), false) AS failed),

@@ -116,6 +116,12 @@ def webhook_deliver(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.deliver(table(spark, base_dir, "deliveries"), transport, sleep=D.no_sleep)
 
 
+def webhook_delivery_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """POST every queued delivery and record each attempt, to see how retries went."""
+    transport = D.RecordedTransport(table(spark, base_dir, "replies"))
+    return D.deliver_attempts(table(spark, base_dir, "deliveries"), transport, sleep=D.no_sleep)
+
+
 def delivery_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per endpoint URL: how queued deliveries ended and POSTs made."""
     return D.delivery_outcome_summary(table(spark, base_dir, "deliveries"),
@@ -188,6 +194,17 @@ FROM (SELECT DISTINCT webhook_id FROM webhook_requests
 LEFT JOIN webhooks w ON w.id = r.webhook_id
 """
 
+WEBHOOK_DELIVERY_ATTEMPTS_SQL = """
+SELECT d.delivery_id, n::INTEGER AS attempt, r.status_code,
+       CASE WHEN r.url IS NULL THEN 'unreachable' WHEN r.status_code IS NULL THEN r.error END AS error,
+       r.latency_ms
+FROM deliveries d CROSS JOIN range(1, 5) t(n)
+LEFT JOIN (SELECT url, min(attempt) AS last FROM replies
+           WHERE status_code IS NOT NULL AND attempt BETWEEN 1 AND 4 GROUP BY url) e ON e.url = d.url
+LEFT JOIN replies r ON r.url = d.url AND r.attempt = n
+WHERE n <= coalesce(e.last, 4)
+"""
+
 DELIVERY_OUTCOME_SUMMARY_SQL = """
 WITH r AS (SELECT DISTINCT url, attempt, status_code FROM replies WHERE attempt BETWEEN 1 AND 4),
 o AS (SELECT url, min(attempt) FILTER (WHERE status_code IS NOT NULL) AS ok_attempt
