@@ -30,13 +30,16 @@ TRAINING_PAGES = 2_000
 TAG_COST = 0.2
 
 # Elements whose content is not text, and elements that are never the article.
-RAW = "script|style|noscript|template|textarea|svg|iframe|object|math|title"
+RAW = frozenset("script style noscript template textarea svg iframe object math title".split())
 ASIDE = frozenset("nav footer aside form menu dialog button select head".split())
-# Words in class, id or role that name such parts.
+# Names in class, id or role of such parts.  A name counts only as a whole: "no-sidebar" or
+# "social-science" say something else.  Words for place and kind of box may stand around it.
 ASIDE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*|banner|cookies?|consent|notice|nav\w*|menu|sidebar|footer|"
-    r"site-?header|masthead|breadcrumbs?|comments?|replies|disqus|share|social|related|newsletter|subscribe|popup|modal|"
-    r"contentinfo|complementary|search)(?:$|[\s_-])")
+    r"(?i)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|reader|user|post|article)[_-]+)*"
+    r"(?:ads?|advert|advertisement|promo|promotion|sponsor|sponsored|banner|cookies?|consent|notice|nav|navbar|navigation|"
+    r"menu|sidebar|footer|site-?header|masthead|breadcrumbs?|comments?|replies|disqus|share|sharing|social|related|"
+    r"newsletter|subscribe|popup|modal|contentinfo|complementary|search)"
+    r"(?:[_-]+(?:container|wrap|wrapper|box|list|section|area|inner|block|unit|slot|bar|links?|form|thread|banner|\d+))*")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 # Start tags that end an open paragraph, and elements that an end tag inside does not end.
@@ -49,28 +52,53 @@ TABLE = frozenset("table thead tbody tfoot tr td th caption body html".split())
 PASSED = "wbr"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TOKEN = re.compile(
-    rf"(?is)<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>")
+_START = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9:-]*)|[!?/])")
+_STOP = re.compile(r"[>\"']")
 _NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """Pairs of tag and text: the text that follows the tag, "" before the first."""
-    at, tag = 0, ""
-    for match in _TOKEN.finditer(page):
-        text = page[at:match.start()]
-        at = match.end()
-        if match[3] is None:  # a comment or an element without text: as if not there
-            yield tag, text
+    at, tag, quotes = 0, "", True
+    while match := _START.search(page, at):
+        end = -1
+        if match[3] and quotes:
+            end = _tag_end(page, match.end())
+            # Quotes that never close: from here on, each tag ends at the next sign for it.
+            quotes = end > 0
+        if match[1]:
+            end = page.find("-->", match.end()) + 3
+            end = end if end > 2 else len(page)
+        elif end < 0:
+            end = page.find(">", match.end()) + 1
+            if not end:  # no tag ends any more, so the rest is text
+                break
+        yield tag, page[at:match.start()]
+        at, name = end, (match[3] or "").lower()
+        if not name or name in RAW and not match[2]:  # a comment or an element without text: as if not there
             tag = PASSED
+            if name:
+                closed = re.compile(rf"(?i)</{name}\s*>").search(page, end)
+                at = closed.end() if closed else len(page)
             continue
-        yield tag, text
-        tag = match[2] + match[3].lower()
-        if not match[2] and any(ASIDE_NAMES.search(n) for found in _NAMES.findall(match[4]) for n in found if n):
+        tag = match[2] + name
+        if not match[2] and any(ASIDE_NAMES.fullmatch(one) for found in _NAMES.findall(page[match.end():end - 1])
+                                for names in found for one in names.split()):
             tag += "!"
     yield tag, page[at:]
 
 
+def _tag_end(page: str, at: int) -> int:
+    """The place after the tag around ``at``; ">" within quotes does not end it.  -1 if nothing does."""
+    while stop := _STOP.search(page, at):
+        if stop[0] == ">":
+            return stop.end()
+        at = page.find(stop[0], stop.end()) + 1
+        if not at:
+            break
+    return -1
+
+
 def _kept(opened: list[str], tag: str, name: str) -> int:
     """How many of the ``opened`` elements stay open at ``tag``, by the rules of HTML.
 
@@ -99,16 +127,20 @@ def _running(page: str) -> Iterator[tuple[str, str]]:
     tag that ends it, even if tags inside it were never closed.
     """
     opened: list[str] = []
+    count = Counter()  # of the opened elements, so that tags which end none of them cost no search
     inside, depth = "", 0
     in_article = 0
     for tag, text in tokens(page):
         name = tag.strip("/!")
         if name and tag != PASSED:
-            kept = _kept(opened, tag, name)
+            ends = count[name] if tag[0] == "/" else count["p"] or count["li"]
+            kept = _kept(opened, tag, name) if ends else len(opened)
             own_end = tag[0] == "/" and kept == depth and name == inside
+            count.subtract(opened[kept:])
             del opened[kept:]
             if tag[0] != "/" and name not in VOID:
                 opened.append(name)
+                count[name] += 1
         if inside:
             if not name or tag == PASSED or kept > depth:
                 continue

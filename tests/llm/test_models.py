@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 from corpus_rows import documents
 
@@ -113,3 +114,18 @@ def test_article_is_whole_where_paragraphs_stand_outside_too():
     page = "<body><article>" + "".join(paragraphs) + "</article><p>" + "outside " * 200 + "</p></body>"
     costs = page_text.learn_costs(iter([page] * 5))
     assert page_text.main_text(page, costs).split() == [f"word{i}" for i in range(9) for _ in range(30)]
+
+
+def test_only_whole_names_mark_parts_as_left_out():
+    for name in ("no-sidebar", "has-sidebar", "content with-nav", "entry social-science", "search-result"):
+        assert page_text.main_text(f'<div class="{name}"><p>First paragraph</p></div>', {}) == "First paragraph"
+    for name in ("sidebar", "wide Site-Footer", "comments-list", "ad", "main-nav"):
+        assert page_text.main_text(f'<div class="{name}">Other text here</div><p>First paragraph</p>', {}) == "First paragraph"
+
+
+def test_broken_tags_take_little_time():
+    began = time.monotonic()
+    for part in ("<a ", '<a ">"', "<i></div>", '<a href="x>', "<!-- ", "<script>", "<p><b>"):
+        page_text.main_text(part * (200_000 // len(part)), {})
+    assert page_text.main_text('<p title="a > b">First</p><p title="open>Second</p>', {}) == "First Second"
+    assert time.monotonic() - began < 10
