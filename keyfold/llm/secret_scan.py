@@ -151,13 +151,46 @@ def _spans(text: Column, rule: Rule, kind: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
 
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.lit(rule.name).alias("name"))
-        return F.struct(end.alias("at"), F.when(
-            F.char_length(part["value"]) >= rule.least, F.concat(seen["spans"], F.array(span).cast(f"array<{_SPAN}>")))
-            .otherwise(seen["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
-    return F.aggregate(parts, start, step, lambda seen: seen["spans"])
+    def length(part: Column) -> Column:
+        return F.coalesce(F.char_length(part["match"]), F.lit(0))
+
+    def span(part: Column, end: Column) -> Column:
+        return F.when(F.char_length(part["value"]) >= rule.least, F.struct(
+            (end - length(part)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.lit(rule.name).alias("name")))
+
+    def spans(found: Column) -> Column:
+        ends = _running_sums(F.transform(found, lambda part: F.char_length(part["gap"]) + length(part)))
+        return F.array_compact(F.zip_with(found, ends, span))
+
+    return _once(parts, spans).cast(f"array<{_SPAN}>")
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, although lambdas in ``use`` name it again and again."""
+    return F.transform(F.array(value), use)[0]
+
+
+# Arrays grow by copying, so running sums are built in chunks of this many.
+_CHUNK = 64
+
+
+def _running_sums(lengths: Column) -> Column:
+    """The sum of each element of an array of integers and all before it."""
+    def grown(values: Column, start: Column) -> Column:
+        none = F.array().cast("array<int>")
+        return F.aggregate(
+            values, F.struct(start.alias("at"), none.alias("all")),
+            lambda seen, value: F.struct((seen["at"] + value).alias("at"),
+                                         F.concat(seen["all"], F.array(seen["at"] + value)).alias("all")),
+            lambda seen: seen["all"])
+
+    def cut(values: Column) -> Column:
+        last = F.floor((F.greatest(F.size(values), F.lit(1)) - 1) / _CHUNK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * _CHUNK + 1, F.lit(_CHUNK)))
+
+    def added(chunks: Column) -> Column:
+        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda a, b: a + b))
+        starts = F.concat(F.array(F.lit(0)), grown(totals, F.lit(0)))
+        return F.flatten(F.zip_with(chunks, F.slice(starts, F.lit(1), F.size(chunks)), grown))
+
+    return _once(_once(lengths, cut), added)
