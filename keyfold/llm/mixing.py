@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from keyfold.llm.text import attach, keyed, materialize, real_id
+from keyfold.llm.text import keyed, materialize, real_id, row_key
 from keyfold.llm.wordhash import slices, word_counts
+from keyfold.operators.ids import number_rows
 
 WEIGHTS = (5, 2, 1)
 TOTAL = 1.5
@@ -49,13 +50,13 @@ def targets(sizes: list[int], weights: list[float], total: float, passes: float)
 def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
              weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, passes: int = MOST_PASSES,
              block: int = BLOCK_WORDS) -> DataFrame:
-    """Per different row ``_id``, ``_sum``: ``copies``, ``size``, ``source_size``, ``target``, ``taken``, ``parts``.
+    """Per row ``_id``, ``_sum``, ``_source``, ``copy``: ``size``, ``source_size``, ``target``, ``taken``, ``parts``.
 
     ``weights`` repeat over the sources in code point order, null last.  The mix has
     ``total`` times the words of ``docs`` and takes none more than ``passes`` times.
     ``parts`` lists slot, first word and end of each piece taken.  Texts without
-    words are never taken.  Exactly repeated rows are ``copies`` of one row: their
-    words stand once on the source's line for each copy.
+    words are never taken.  Exactly repeated rows are told apart by ``copy``, from 0, and
+    stand side by side on the source's line.
     """
     measured = materialize(
         keyed(docs, doc_id, text, F.col(source).cast("string").alias("_source"))
@@ -87,21 +88,32 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
              .withColumn("_begin", F.greatest("_from", F.floor(F.col("_block") * per_block)))
              .withColumn("_end", F.least("_to", F.when(F.col("_block") == F.col("_blocks") - 1, F.floor("target"))
                                          .otherwise(F.floor((F.col("_block") + 1) * per_block))))
-             .filter("_begin < _end"))
+             .filter("_begin < _end")
+             # From places among all copies of a row to places in one text.
+             .withColumns({"_begin": F.col("_begin") - F.col("_from"), "_end": F.col("_end") - F.col("_from")})
+             .withColumn("copy", F.explode(F.sequence(F.expr("_begin div _size"), F.expr("(_end - 1) div _size"))))
+             .withColumns({"_begin": F.greatest(F.col("_begin") - F.col("copy") * F.col("_size"), F.lit(0)),
+                           "_end": F.least(F.col("_end") - F.col("copy") * F.col("_size"), F.col("_size"))}))
     slots = _schedule(spark, table, bits)
     pieces = (spans.join(slots, ["_first", "_block"])
-              .groupBy("_id", "_sum", "_source").agg(
+              .groupBy("_id", "_sum", "_source", "copy").agg(
                   F.sum(F.col("_end") - F.col("_begin")).alias("taken"),
                   F.sort_array(F.collect_list(F.struct(
-                      F.col("_slot").alias("slot"), (F.col("_begin") - F.col("_from")).alias("start"),
-                      (F.col("_end") - F.col("_from")).alias("end")))).alias("parts")))
-    sized = measured.join(table, F.col("_source").eqNullSafe(F.col("_name")))
-    same = [sized[c].eqNullSafe(pieces[c]) for c in ("_id", "_sum", "_source")]
-    return sized.join(pieces, same, "left").select(
-        sized["_id"], sized["_sum"], sized["_source"], "copies", F.col("_size").alias("size"), "source_size", "target",
+                      F.col("_slot").alias("slot"), F.col("_begin").alias("start"), F.col("_end").alias("end")))).alias("parts")))
+    sized = (measured.join(table, F.col("_source").eqNullSafe(F.col("_name")))
+             .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))))
+    return sized.join(pieces, _same(sized, pieces), "left").select(
+        *[sized[c] for c in KEYS], F.col("_size").alias("size"), "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "parts")
 
 
+KEYS = ("_id", "_sum", "_source", "copy")
+
+
+def _same(a: DataFrame, b: DataFrame) -> list:
+    return [a[c].eqNullSafe(b[c]) if c == "_source" else a[c] == b[c] for c in KEYS]
+
+
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "_text"):
@@ -170,19 +182,43 @@ def _schedule(spark, table: DataFrame, bits: int) -> DataFrame:
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **how) -> DataFrame:
     """``docs`` with ``taken`` and ``parts`` of :func:`plan_mix`, without untaken rows.
 
-    Of exactly repeated rows each shows the words taken from all of them together.
-    Input columns named ``taken`` or ``parts`` are replaced.
+    Exactly repeated rows share the words taken from them as :func:`plan_mix` deals them
+    out.  Input columns named ``taken`` or ``parts`` are replaced.
+    """
+    plan = materialize(plan_mix(docs, doc_id, text, source, **how).select(*KEYS, "taken", "parts"))
+    key_id, key_sum = row_key(doc_id, text)
+    rows = docs.drop("taken", "parts").select(
+        "*", key_id.alias("__id"), key_sum.alias("__sum"), F.col(source).cast("string").alias("__source"))
+    repeated = plan.filter("copy = 1")
+    if repeated.isEmpty():
+        rows = rows.withColumn("__copy", F.lit(0).cast("long"))
+    else:
+        rows = _number_copies(rows, repeated)
+    taken = plan.filter("taken > 0").withColumnsRenamed({"taken": "__taken", "parts": "__parts"})
+    same = ((rows["__id"] == taken["_id"]) & (rows["__sum"] == taken["_sum"])
+            & rows["__source"].eqNullSafe(taken["_source"]) & (rows["__copy"] == taken["copy"]))
+    joined = rows.join(taken.hint("shuffle_hash"), same)
+    return joined.select(*[rows[c] for c in rows.columns if not c.startswith("__")],
+                         taken["__taken"].alias("taken"), taken["__parts"].alias("parts"))
+
+
+def _number_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with ``__copy``: exactly repeated ones are numbered from 0, all others are 0.
+
+    The repeated ones are sorted over the whole cluster, so that no task holds all copies.
     """
-    plan = (plan_mix(docs, doc_id, text, source, **how).filter("taken > 0")
-            .groupBy("_id", "_sum").agg(F.sum("taken").alias("_taken"), F.flatten(F.collect_list("parts")).alias("_parts")))
-    joined = attach(docs.drop("taken", "parts"), plan, doc_id, text)
-    return joined.filter("__taken is not null").withColumnsRenamed({"__taken": "taken", "__parts": "parts"})
+    keys = ["__id", "__sum", "__source"]
+    again = repeated.select(*[F.col(k[1:]).alias(k) for k in keys])
+    same = (rows["__id"] == again["__id"]) & (rows["__sum"] == again["__sum"]) & rows["__source"].eqNullSafe(again["__source"])
+    ranked = number_rows(rows.join(again, same, "left_semi").withColumn("__row", F.monotonically_increasing_id()),
+                         [*keys, "__row"], out="__rank")
+    first = ranked.groupBy(*[F.col(k).alias(k + "1") for k in keys]).agg(F.min("__rank").alias("__first"))
+    numbered = ranked.join(first, (F.col("__id") == F.col("__id1")) & (F.col("__sum") == F.col("__sum1"))
+                           & F.col("__source").eqNullSafe(F.col("__source1")))
+    return (rows.join(again, same, "left_anti").withColumn("__copy", F.lit(0).cast("long"))
+            .unionByName(numbered.withColumn("__copy", F.col("__rank") - F.col("__first")).select(*rows.columns, "__copy")))
 
 
 def mix_summary(docs: DataFrame, **how) -> DataFrame:
     """One row per row of ``docs`` with its own share of :func:`plan_mix`."""
-    plan = plan_mix(docs, **how)
-    one = plan.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    each = F.floor(F.col("taken") / F.col("copies")) + F.when(
-        F.col("copy") <= F.col("taken") % F.col("copies"), 1).otherwise(0)
-    return one.select(real_id().alias("doc_id"), "size", "source_size", "target", each.cast("long").alias("taken"))
+    return plan_mix(docs, **how).select(real_id().alias("doc_id"), "size", "source_size", "target", "taken")

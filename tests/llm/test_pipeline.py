@@ -28,6 +28,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_summary(documents(spark, [])).count() == 0
 
 
+def test_mixed_rows_hold_their_own_parts(spark):
+    # Three equal rows among others; their words are dealt out, not counted three times.
+    rows = [*texts(), *[(80, "same words again " * 20, "a")] * 3]
+    docs = documents(spark, rows)
+    summary = mixing.mix_summary(docs, block=64).collect()
+    mixed = mixing.mix_sources(docs, block=64)
+    assert sorted(mixed.columns) == sorted({*docs.columns, "parts"})
+    got = mixed.select("doc_id", "text", "taken", "parts").collect()
+    assert tally((r.doc_id, r.taken) for r in got) == tally((r.doc_id, r.taken) for r in summary if r.taken)
+    for r in got:
+        assert sum(p.end - p.start for p in r.parts) == r.taken
+        assert all(0 <= p.start < p.end <= len(WORD.findall(r.text)) for p in r.parts)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf0001, odd):
     for folder in (sf0001, odd):
         docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
