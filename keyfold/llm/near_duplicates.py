@@ -23,13 +23,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.text import keyed, materialize, real_id
+from keyfold.llm.text import keyed, materialize, real_id, row_key
 from keyfold.llm.wordhash import Words, mix, slices
 
 SHINGLE = 5
@@ -41,6 +42,9 @@ LEADERS = 64
 SPARE = 3
 FIRST_DEPTH = 2
 LAST_DEPTH = 24
+# Blocks in which the texts of a class are compared: texts, and bytes of their shingles.
+BLOCK = 2048
+BLOCK_BYTES = 4 << 20
 # Standard deviations of the sketch's estimate that count as undecided.
 MARGIN = 3.5
 
@@ -52,30 +56,41 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """One row per row of ``docs``: ``doc_id``, ``class_id`` and ``n_links``.
 
     ``class_id`` is the smallest id of the texts reachable over links; a text
-    without links is its own class.  ``n_links`` counts the reported links of the
-    text's representative, 0 if it has none.  Texts without words (null, empty,
-    white space) are copies of each other.  Repeated ids keep one row per input
-    row; rows without an id have a null class only if all their class lacks ids.
+    without links is its own class.  It is null only if no row of the class has an id.
+    ``n_links`` counts the other rows of the class that are ``similarity`` alike or
+    more, copies included.  Texts without words (null, empty, white space) are copies of
+    each other.  Repeated ids keep one row per input row.
     """
+    found = _find_classes(docs, doc_id, text, similarity, recall)
+    copies = found.rows.groupBy("_seq").agg(F.count("*").alias("_copies"))
+    links = count_links(found.classes, copies, found.sets, similarity)
+    named = found.rows.join(copies, "_seq").join(links, "_seq", "left")
+    least = found.rows.groupBy("_root").agg(F.min(real_id()).alias("_class"))
+    return named.join(least, "_root").select(
+        real_id().alias("doc_id"), F.col("_class").alias("class_id"),
+        (F.col("_copies") - 1 + F.coalesce("_links", F.lit(0))).alias("n_links"))
+
+
+@dataclass
+class _Classes:
+    rows: DataFrame     # _id, _sum, _seq (names the word sequence), _root (names the class)
+    classes: DataFrame  # _seq and _root of texts with links
+    sets: DataFrame     # _seq and _set, the shingles of texts with links
+
+
+def _find_classes(docs: DataFrame, doc_id: str, text: str, similarity: float, recall: float) -> _Classes:
     sketches = materialize(
-        keyed(docs, doc_id, text).select("_id", "_text")
-        .mapInArrow(_sketch, "_id long, _seq long, _tokens binary"))
+        keyed(docs, doc_id, text)
+        .mapInArrow(_sketch, "_id long, _sum long, _seq long, _tokens binary"))
     # ``_seq`` names a word sequence; its texts are one node of the link graph.
     nodes = materialize(sketches.groupBy("_seq").agg(
         F.min("_id").alias("_id"), F.min("_tokens").alias("_tokens")))
-    links = verified(docs, nodes, candidate_links(nodes.filter("_seq <> 0"), similarity, recall),
-                     doc_id, text, similarity)
-    classes = components(links)
-    ends = links.select(F.explode(F.array("a", "b")).alias("_seq"))
-    degree = ends.groupBy("_seq").agg(F.count("*").alias("_links"))
-    named = (nodes.select("_seq", "_id")
-             .join(classes, "_seq", "left").join(degree, "_seq", "left")
-             .withColumn("_root", F.coalesce("_root", "_seq")))
-    least = named.groupBy("_root").agg(F.min("_id").alias("_class"))
-    found = named.join(least, "_root").select("_seq", "_class", "_links")
-    return (sketches.select("_id", "_seq").join(found, "_seq")
-            .select(real_id().alias("doc_id"), real_id("_class").alias("class_id"),
-                    F.coalesce("_links", F.lit(0)).cast("long").alias("n_links")))
+    links, sets = verified(docs, nodes, candidate_links(nodes.filter("_seq <> 0"), similarity, recall),
+                           doc_id, text, similarity)
+    classes = materialize(components(links))
+    rows = (sketches.select("_id", "_sum", "_seq").join(classes, "_seq", "left")
+            .withColumn("_root", F.coalesce("_root", "_seq")))
+    return _Classes(rows, classes, sets)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +108,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     least = np.minimum.reduceat(shingles * factor, first[:-1][full])
                     tokens[full, i] = mix(least).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
-                [part.column("_id"), pa.array(sequence),
+                [part.column("_id"), part.column("_sum"), pa.array(sequence),
                  pa.array([row.tobytes() for row in tokens], pa.binary())],
-                ["_id", "_seq", "_tokens"])
+                ["_id", "_sum", "_seq", "_tokens"])
 
 
 def candidate_links(nodes: DataFrame, similarity: float, recall: float) -> DataFrame:
@@ -105,7 +120,7 @@ def candidate_links(nodes: DataFrame, similarity: float, recall: float) -> DataF
     paths = sketches.mapInArrow(_first_paths(runs), "_seq long, _path long")
     paths = paths.withColumn("_asked", F.lit(None).cast("boolean"))
     found = []
-    for _ in range(FIRST_DEPTH, LAST_DEPTH + 1):
+    for depth in range(FIRST_DEPTH, LAST_DEPTH + 2):
         paths = materialize(paths)
         sizes = paths.groupBy("_path").agg(F.count("*").alias("_n")).filter("_n > 1")
         compared = materialize(
@@ -121,8 +136,11 @@ def candidate_links(nodes: DataFrame, similarity: float, recall: float) -> DataF
         asked = (unfinished.filter(F.col("_apart") <= BUCKET)
                  .join(apart.withColumn("_asked", F.lit(True)), ["_path", "_seq"], "left")
                  .select("_seq", "_path", F.coalesce("_asked", F.lit(False)).alias("_asked")))
-        split = (unfinished.filter(F.col("_apart") > BUCKET).join(sketches, "_seq")
-                 .mapInArrow(_next_paths, "_seq long, _path long"))
+        large = unfinished.filter(F.col("_apart") > BUCKET)
+        if depth < LAST_DEPTH:
+            split = large.join(sketches, "_seq").mapInArrow(_next_paths, "_seq long, _path long")
+        else:
+            split = _ask_all(large, apart)
         paths = asked.unionByName(split, allowMissingColumns=True)
     links = found[0]
     for more in found[1:]:
@@ -130,6 +148,16 @@ def candidate_links(nodes: DataFrame, similarity: float, recall: float) -> DataF
     return links.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
 
+def _ask_all(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """Buckets that no token splits: compare the texts apart with the whole bucket, some at a time."""
+    turns = F.ceil(F.col("_apart") / BUCKET)
+    turn = F.pmod(F.xxhash64("_seq"), turns)
+    return (members.join(apart.withColumn("_is_apart", F.lit(True)), ["_path", "_seq"], "left")
+            .withColumn("_turn", F.explode(F.sequence(F.lit(0).cast("long"), turns - 1)))
+            .select("_seq", F.xxhash64("_path", "_turn").alias("_path"),
+                    (F.coalesce("_is_apart", F.lit(False)) & (turn == F.col("_turn"))).alias("_asked")))
+
+
 def _cells(members: DataFrame) -> DataFrame:
     """Cut large buckets into cells of about ``BUCKET`` texts, each with all the bucket's leaders.
 
@@ -277,8 +305,8 @@ def _root(root: list[int], i: int) -> int:
 
 
 def verified(docs: DataFrame, nodes: DataFrame, links: DataFrame, doc_id: str, text: str,
-             similarity: float) -> DataFrame:
-    """``a``, ``b`` of the links whose shingle sets are similar enough.
+             similarity: float) -> tuple[DataFrame, DataFrame]:
+    """``a``, ``b`` of the links whose shingle sets are similar enough, and the sets of all named texts.
 
     An estimate far above the threshold stands; the others are settled on the
     shingle sets of the texts they name.
@@ -286,7 +314,7 @@ def verified(docs: DataFrame, nodes: DataFrame, links: DataFrame, doc_id: str, t
     links = materialize(links)
     sure = similarity + _margin(similarity)
     open_links = links.filter(F.col("estimate") < sure).select("a", "b")
-    asked = open_links.select(F.explode(F.array("a", "b")).alias("_seq")).distinct()
+    asked = links.select(F.explode(F.array("a", "b")).alias("_seq")).distinct()
     one_each = nodes.join(asked, "_seq", "left_semi").select("_seq", "_id")
     sets = materialize(
         keyed(docs, doc_id, text).select("_id", "_text").join(one_each.hint("shuffle_hash"), "_id")
@@ -295,7 +323,7 @@ def verified(docs: DataFrame, nodes: DataFrame, links: DataFrame, doc_id: str, t
     settled = (open_links.join(sets.select(F.col("_seq").alias("a"), F.col("_set").alias("x")), "a")
                .join(sets.select(F.col("_seq").alias("b"), F.col("_set").alias("y")), "b")
                .mapInArrow(_settle(similarity), "a long, b long"))
-    return materialize(links.filter(F.col("estimate") >= sure).select("a", "b").unionByName(settled))
+    return materialize(links.filter(F.col("estimate") >= sure).select("a", "b").unionByName(settled)), sets
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,17 +340,18 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [part.column("_seq"), pa.array(own), pa.array(sets, pa.binary())], ["_seq", "_own", "_set"])
 
 
-def _settle(similarity: float):
-    def load(packed: bytes) -> np.ndarray:
-        wide = np.zeros((len(packed) // 5, 8), np.uint8)
-        wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
-        return wide.view("<u8").ravel()
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return wide.view("<u8").ravel()
 
+
+def _settle(similarity: float):
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = load(x.as_py()), load(y.as_py())
+                x, y = _unpack(x.as_py()), _unpack(y.as_py())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both >= similarity * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -355,15 +384,77 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def count_links(classes: DataFrame, copies: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``_seq`` and ``_links``: the rows of other texts in the class that are alike enough.
+
+    A class is cut into blocks of bounded size, and each two blocks are compared in one
+    task, which returns one count for each text and no pairs.
+    """
+    members = classes.join(sets, "_seq").join(copies, "_seq")
+    sizes = members.groupBy("_root").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.octet_length("_set")) / BLOCK_BYTES)).alias("_blocks"))
+    own, other = F.pmod(F.xxhash64("_seq"), F.col("_blocks")), F.col("_other")
+    pairs = (members.join(sizes, "_root").withColumn("_own", own)
+             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+             .groupBy(F.xxhash64("_root", F.least("_own", other), F.greatest("_own", other)).alias("_pair"))
+             .agg(F.collect_list(F.struct("_seq", (F.col("_own") > other).alias("_second"), "_copies", "_set")).alias("_all")))
+    return (pairs.select(*[F.col(f"_all.{c}").alias(c) for c in ("_seq", "_second", "_copies", "_set")])
+            .mapInArrow(_count_partners(similarity), "_seq long, _links long")
+            .groupBy("_seq").agg(F.sum("_links").alias("_links")))
+
+
+def _count_partners(similarity: float):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                names, second, copies, packed = (batch.column(c)[at].values for c in ("_seq", "_second", "_copies", "_set"))
+                second, copies = second.to_numpy(zero_copy_only=False).astype(bool), copies.to_numpy()
+                sets = [_unpack(s) for s in packed.to_pylist()]
+                sizes = np.array([len(s) for s in sets])
+                shared = _shared(sets, second)
+                one, two = (~second, second) if second.any() else (~second, ~second)
+                alike = shared >= similarity * (sizes[one, None] + sizes[two] - shared)
+                links = np.zeros(len(sets), np.int64)
+                if second.any():
+                    links[one], links[two] = alike @ copies[two], copies[one] @ alike
+                else:
+                    np.fill_diagonal(alike, False)
+                    links = alike @ copies
+                yield pa.RecordBatch.from_arrays([names, pa.array(links)], ["_seq", "_links"])
+    return count
+
+
+def _shared(sets: list[np.ndarray], second: np.ndarray) -> np.ndarray:
+    """How many shingles each set of the first block shares with each of the second, or of the first again."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held[column] > 1  # a shingle of one text is shared with none but itself
+    alone = np.bincount(row[~common], minlength=len(sets))
+    row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    one = ~second
+    two = second if second.any() else one
+    shared = np.zeros((one.sum(), two.sum()), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        i, j = np.searchsorted(column, (first, first + 1024))
+        has = np.zeros((len(sets), 1024), np.float32)
+        has[row[i:j], column[i:j] - first] = 1
+        shared += has[one] @ has[two].T
+    if not second.any():
+        shared[np.diag_indices(len(shared))] += alone
+    return shared
+
+
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` whose id names their class: one document per group.
+    """``docs`` with one document of each group: that of the smallest id, a missing id last.
 
-    Exactly repeated rows count as one document and stay as they are; rows
-    without an id stay.
+    Rows count as the same document if id and text are equal; such rows stay together.
     """
-    groups = group_near_duplicates(docs, doc_id, text, similarity)
-    extra = (groups.filter(F.col("doc_id").isNotNull()).groupBy("doc_id")
-             .agg(F.min("class_id").alias("_class")).filter("_class <> doc_id")
-             .select(F.col("doc_id").alias("_id")))
-    return docs.join(extra.hint("shuffle_hash"), docs[doc_id] == extra["_id"], "left_anti")
+    rows = _find_classes(docs, doc_id, text, similarity, RECALL).rows
+    name = F.struct(real_id().isNull().alias("none"), "_id", "_sum")
+    kept = rows.groupBy("_root").agg(F.min(name).alias("_kept"))
+    extra = rows.join(kept, "_root").filter(name != F.col("_kept")).select("_id", "_sum").distinct()
+    key_id, key_sum = row_key(doc_id, text)
+    return docs.join(extra.hint("shuffle_hash"), (key_id == extra["_id"]) & (key_sum == extra["_sum"]), "left_anti")

@@ -1,5 +1,6 @@
 """Repeated lines, passages and near-duplicates against brute force."""
 
+import random
 from collections import defaultdict
 
 from corpus_rows import SPACES, WORD, documents, rank, tally, texts
@@ -49,24 +50,55 @@ def test_passages_stay_in_the_first_document_only(spark):
 
 
 def test_near_duplicates_share_a_class(spark):
-    rows = [r for r in texts() if r[0] is not None and r[0] != 3]
+    # With missing and repeated ids, and one that names both a copy and a text of its own.
+    rows = [*texts(), (None, texts()[4][1], "a"), (None, texts()[4][1] + " more", "b"), (3, "a text of its own under a used id", "a")]
     sets = []
     for i, text, _ in rows:
         words = WORD.findall(text or "")
-        sets.append((i, {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}))
-    root = {i: i for i, _ in sets}
-    for _ in range(len(root)):
-        before = dict(root)
-        for i, a in sets:
-            for j, b in sets:
-                if len(a & b) >= 0.8 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
-        if root == before:
-            break
+        sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))})
+    near = [[k for k, b in enumerate(sets) if k != i and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
+    root = list(range(len(rows)))
+    for _ in root:
+        root = [min([root[i], *[root[k] for k in near[i]]]) for i in range(len(rows))]
+    ids = defaultdict(list)
+    for i, r in enumerate(root):
+        ids[r].append(rows[i][0])
+    least = {r: min((i for i in own if i is not None), default=None) for r, own in ids.items()}
     got = near_duplicates.group_near_duplicates(documents(spark, rows)).collect()
-    assert tally((r.doc_id, r.class_id) for r in got) == tally((i, root[i]) for i, _, _ in rows)
-    kept = near_duplicates.drop_near_duplicates(documents(spark, rows)).select("doc_id").distinct().collect()
-    assert {r[0] for r in kept} == set(root.values())
+    assert tally(tuple(r) for r in got) == tally((rows[i][0], least[root[i]], len(near[i])) for i in range(len(rows)))
+    assert sum(len(n) for n in near) > 50
+    # One document of each group stays, with all its equal rows.
+    kept = near_duplicates.drop_near_duplicates(documents(spark, rows)).select("doc_id", "text").collect()
+    left = defaultdict(set)
+    for i, text in kept:
+        left[root[next(k for k, r in enumerate(rows) if r[:2] == (i, text))]].add((i, text))
+    assert {r: {i for i, _ in own} for r, own in left.items()} == {r: {i} for r, i in least.items()}
+    assert all(len(own) == 1 for own in left.values())
+
+
+def test_links_are_counted_in_any_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    words = [f"v{i}" for i in range(100)]
+    rows = [(i, " ".join([*words, *[f"own{i}-{k}" for k in range(i % 30)]]), "a") for i in range(60)]
+    got = near_duplicates.group_near_duplicates(documents(spark, rows)).select("doc_id", "n_links").collect()
+    shared = 96
+    want = [(i, sum(j != i and shared >= 0.8 * (shared + i % 30 + j % 30) for j in range(60))) for i in range(60)]
+    # Rows i and i + 30 differ in their own words only.
+    assert sorted(tuple(r) for r in got) == want
+
+
+def test_buckets_that_no_token_splits_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET", 32)
+    monkeypatch.setattr(near_duplicates, "LEADERS", 8)
+    monkeypatch.setattr(near_duplicates, "LAST_DEPTH", near_duplicates.FIRST_DEPTH)
+    # Pairs of near copies; all texts share half of their words.
+    rng, rows, half = random.Random(6), [], [f"v{i}" for i in range(150)]
+    for i in range(150):
+        own = [f"w{i}-{k}" for k in range(110)]
+        rows += [(2 * i, " ".join(half + own), "a"), (2 * i + 1, " ".join(half + own + ["end"]), "a")]
+    rng.shuffle(rows)
+    got = near_duplicates.group_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.class_id) for r in got) == [(i, i - i % 2) for i in range(300)]
 
 
 def test_large_bucket_of_near_copies_is_one_class(spark):
