@@ -4,8 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.functions.files import is_csv_name
+from keyfold.operators import overlaps, textindex
 from keyfold.operators import profile as R
 from keyfold.plans.common import table
+from keyfold.sources import csvfeed
+
+
+def csv_malformed_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each file that suppliers sent can be imported, judged by its bytes.
+
+    Columns: file_id, status (ok, field_count, invalid_utf8, unclosed_quote), has_cr,
+    has_bom, encoding (as detected), records (non-blank; 0 where the file is unreadable).
+    """
+    files = table(spark, base_dir, "raw_files").filter(is_csv_name("file_name"))
+    return csvfeed.file_outcomes(csvfeed.parse_uploads(files, "file_id"), key="file_id")
+
+
+def upload_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each upload, the earlier upload that shares most products with it."""
+    return overlaps.upload_overlaps(table(spark, base_dir, "uploads"), table(spark, base_dir, "feed_rows"))
+
+
+def relisted_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose name uploads list again under a new sku."""
+    return textindex.relisted_products(*[table(spark, base_dir, t) for t in ("products", "uploads", "feed_rows")])
 
 
 def csv_discover(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,3 +205,28 @@ SELECT upload_id, uploaded_at,
        CAST(floor((epoch_us(prev) - epoch_us(uploaded_at)) / 1000000) AS BIGINT) AS lag_seconds
 FROM m WHERE prev > uploaded_at
 """
+
+UPLOAD_OVERLAPS_SQL = """
+WITH k AS (SELECT DISTINCT u.upload_id, u.uploaded_at, lower(f.fields[2]) AS key
+           FROM feed_rows f JOIN uploads u USING (upload_id)
+           WHERE lower(u.file_name) LIKE '%.csv' AND len(f.fields) = 3 AND f.fields[2] IS NOT NULL),
+n AS (SELECT upload_id, count(*) AS keys FROM k GROUP BY upload_id),
+pairs AS (SELECT a.upload_id, b.upload_id AS earlier_id, count(*) AS shared FROM k a JOIN k b USING (key)
+          WHERE (b.uploaded_at, b.upload_id) < (a.uploaded_at, a.upload_id) GROUP BY ALL)
+SELECT upload_id, keys, earlier_id, shared, shared / keys AS share FROM pairs JOIN n USING (upload_id)
+QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY shared DESC, earlier_id) = 1
+"""
+
+_EDGE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+"
+
+RELISTED_PRODUCTS_SQL = rf"""
+WITH r AS (SELECT regexp_replace(f.fields[1], '^{_EDGE}|{_EDGE}$', '', 'g') AS name, lower(f.fields[2]) AS key
+           FROM feed_rows f JOIN uploads u USING (upload_id)
+           WHERE lower(u.file_name) LIKE '%.csv' AND len(f.fields) = 3 AND f.fields[2] IS NOT NULL),
+n AS (SELECT name, count(DISTINCT key) AS new_keys FROM r
+      WHERE name <> '' AND key NOT IN (SELECT lower(sku) FROM products WHERE sku IS NOT NULL) GROUP BY name)
+SELECT n.name, p.id, n.new_keys FROM n JOIN products p
+  ON lower(p.sku) LIKE '%' || lower(n.name) || '%' ESCAPE '\'
+  OR lower(p.name) LIKE '%' || lower(n.name) || '%' ESCAPE '\'
+  OR lower(p.description) LIKE '%' || lower(n.name) || '%' ESCAPE '\'
+"""

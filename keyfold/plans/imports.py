@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators import imports as imp
-from keyfold.operators import history
+from keyfold.operators import history, undo
 from keyfold.operators.delivery import RecordedTransport, no_sleep
 from keyfold.operators.feed import FeedView, admitted_uploads, upload_status
 from keyfold.operators.outbox import Outbox
@@ -85,6 +85,24 @@ def import_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read()
 
 
+def undo_upload(spark: SparkSession, base_dir: str, upload_id: int | None = None) -> DataFrame:
+    """Import all uploads, then take one back; by default the largest that succeeded.
+
+    The result is a new version of the catalog that keeps the last id, so that the ids
+    of removed products are not used again.
+    """
+    store = catalog_store(spark, base_dir)
+    before = store.read()
+    run = merge_into_store(store, imp.arrival_order(table(spark, base_dir, "uploads")),
+                           table(spark, base_dir, "feed_rows"), job="import run")
+    if upload_id is None:
+        upload_id = undo.largest_import(run.report)
+    if upload_id is not None:
+        store.write(undo.undo_upload(before, store.read(), run.writes, upload_id), last_id=store.last_id(),
+                    job=f"undo {upload_id}")
+    return store.read()
+
+
 def import_and_notify(store: VersionedTable, upload_id: int, feed_rows: DataFrame, webhooks: DataFrame,
                       transport, outbox: Outbox, **options) -> DataFrame | None:
     """Import one upload, then tell every enabled webhook that listens for completed imports.
