@@ -14,7 +14,7 @@ name; otherwise it changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key, is_csv_name
@@ -84,9 +84,11 @@ def key_winners(groups: DataFrame) -> DataFrame:
         "upload_id", "key", "w.line_no", "w.name", "w.sku", "w.description", "n")
 
 
-def upload_checks(groups: DataFrame) -> DataFrame:
+def upload_checks(groups: DataFrame, **counts: Column) -> DataFrame:
     """Per upload with records: counts and the first reason its import fails.
 
+    Further aggregates over the groups may be given as ``counts``, to be taken in the same pass.
+
     Columns: upload_id, total (non-blank records), keys (distinct non-NULL
     keys), reason, error_type and error (all NULL when the import would succeed).
     """
@@ -97,6 +99,7 @@ def upload_checks(groups: DataFrame) -> DataFrame:
         F.sum(F.when(three & F.col("key").isNull(), F.col("n")).otherwise(0)).alias("null_skus"),
         F.count_if(three & F.col("w.name").isNull()).alias("null_names"),
         F.count_if(three & F.col("key").isNotNull()).alias("keys"),
+        *[c.alias(name) for name, c in counts.items()],
     )
     reason = (
         F.when(F.col("bad_width") > 0, F.lit(FIELD_COUNT))
@@ -112,7 +115,7 @@ def upload_checks(groups: DataFrame) -> DataFrame:
     )
     return per.select("upload_id", F.col("total").cast("bigint").alias("total"),
                       F.col("keys").cast("bigint").alias("keys"), reason.alias("reason"),
-                      error_type.alias("error_type"), error.alias("error"))
+                      error_type.alias("error_type"), error.alias("error"), *counts)
 
 
 class FeedView:
@@ -133,10 +136,10 @@ class FeedView:
         self.checks = upload_checks(groups)
 
 
-def upload_status(uploads: DataFrame, checks: DataFrame) -> DataFrame:
+def upload_status(uploads: DataFrame, checks: DataFrame, *more: str) -> DataFrame:
     """Every given upload with its check results; no records means success.
 
-    Columns: upload_id, total, keys, reason, error_type, error, status.
+    Columns: upload_id, total, keys, reason, error_type, error, status, and ``more`` of ``checks``.
     """
     joined = uploads.select("upload_id").join(checks, "upload_id", "left")
     return joined.select(
@@ -146,4 +149,5 @@ def upload_status(uploads: DataFrame, checks: DataFrame) -> DataFrame:
         "reason", "error_type", "error",
         F.when(F.col("reason").isNull(), F.lit("SUCCESS"))
         .otherwise(F.lit("FAILURE")).alias("status"),
+        *more,
     )

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key, truncated_percent
-from keyfold.operators.feed import (FeedView, admitted_uploads, upload_status)
+from keyfold.operators.feed import FeedView, admitted_uploads, upload_checks, upload_status
 from keyfold.operators.ids import (DEFAULT_BROADCAST_BYTES, estimated_bytes, materialize,
                                    number_rows)
 from keyfold.schemas import PRODUCT_COLUMNS
@@ -252,14 +252,13 @@ def imports_alone(catalog: DataFrame, uploads: DataFrame,
 
     Columns: upload_id, status, reason, total, updated, created.
     """
-    feed = FeedView(feed_rows)
-    status = upload_status(admitted_uploads(uploads), feed.checks)
-    keys = catalog.select(catalog_key("sku").alias("key")).withColumn("hit", F.lit(1))
-    hits = (feed.winners.filter(F.col("key").isNotNull()).join(keys, "key")
-            .groupBy("upload_id").agg(F.count(F.lit(1)).alias("hits")))
+    # One pass: matched keys are counted together with the upload's other figures.
+    keys = catalog.groupBy(catalog_key("sku").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    checks = upload_checks(FeedView(feed_rows).groups.join(keys, "key", "left"), hits=F.sum("rows"))
+    status = upload_status(admitted_uploads(uploads), checks, "hits")
     ok = F.col("status") == "SUCCESS"
     updated = F.coalesce(F.col("hits"), F.lit(0)).cast("bigint")
-    return status.join(hits, "upload_id", "left").select(
+    return status.select(
         "upload_id", "status", "reason",
         F.when(ok, F.col("total")).alias("total"),
         F.when(ok, updated).alias("updated"),

@@ -8,6 +8,7 @@ pieces, and each term is tried only on the rows that hold its rarest one.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from keyfold.functions import catalog_key, trim_edges
 from keyfold.operators.feed import admitted_uploads
 from keyfold.operators.ids import materialize
-from keyfold.operators.search import SEARCH_COLUMNS
+from keyfold.operators.search import SEARCH_COLUMNS, search_text
+from keyfold.sources import hadoopfs
+from keyfold.sources.tables import VersionedTable
 
 # Lengths of pieces; a term uses the longest that its longest literal stretch can fill.
 # Long pieces span words and so are rare.  Terms of wildcards alone use the empty piece,
@@ -81,6 +84,58 @@ def search_terms(df: DataFrame, terms: DataFrame, columns: list[str] = SEARCH_CO
     return candidates.join(df.select("id", *columns), "id").filter(hit).select("term", "id")
 
 
+class SearchIndex:
+    """The pieces of a versioned table's rows, stored so that a search reads few of them.
+
+    Each version of the table adds the pieces of the rows that it changed, as files sorted
+    by piece; a search for one term reads only the stretches of these files that hold the
+    term's pieces.  Pieces of text that a row no longer has stay, which costs a comparison
+    but never changes a result, as every row found is compared with the term.
+    """
+
+    LENGTH = 3
+
+    def __init__(self, store: VersionedTable, root: str, columns: list[str] = SEARCH_COLUMNS):
+        self.store, self.root, self.columns = store, root.rstrip("/"), columns
+        self.spark = store.spark
+
+    def _written(self) -> dict[str, int]:
+        """Complete folders of pieces, and the table version that each belongs to."""
+        names = [n for n in hadoopfs.list_names(self.spark, self.root) if n.startswith("v=")]
+        return {f"{self.root}/{n}": int(n[2:].split("-")[0]) for n in names
+                if "_SUCCESS" in hadoopfs.list_names(self.spark, f"{self.root}/{n}")}
+
+    def refresh(self) -> None:
+        """Add the rows that changed since the version indexed last."""
+        latest, indexed = self.store.latest(), max(self._written().values(), default=None)
+        if latest is None or latest.version == indexed:
+            return
+        rows = self.store.read(latest).select("id", *self.columns)
+        if indexed is not None:
+            before = next(v for v in self.store.newest_first() if v.version == indexed)
+            rows = rows.exceptAll(self.store.read(before).select("id", *self.columns))
+        (piece_index(rows, [self.LENGTH], self.columns).repartitionByRange("piece").sortWithinPartitions("piece", "id")
+         .write.parquet(f"{self.root}/v={latest.version:08d}-{uuid.uuid4().hex[:8]}"))
+
+    def search(self, term: str) -> DataFrame:
+        """The same rows as :func:`keyfold.operators.search.search_text` on the latest version.
+
+        Terms without a literal stretch of three characters are compared with every row.
+        """
+        self.refresh()
+        rows = self.store.read()
+        if not term:
+            return rows
+        stretches = literal_stretches(F.lit(term))
+        needed = self.spark.range(1).select(F.array_distinct(F.flatten(
+            F.transform(stretches, lambda s: pieces(s, self.LENGTH))))).first()[0]
+        if needed and self.store.latest() is not None:
+            listed = (self.spark.read.parquet(*self._written()).filter(F.col("piece").isin(needed))
+                      .groupBy("id").agg(F.count_distinct("piece").alias("n")).filter(F.col("n") == len(needed)))
+            rows = rows.join(listed.select("id"), "id", "left_semi")
+        return search_text(rows, term, self.columns)
+
+
 def relisted_products(products: DataFrame, uploads: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Products that a search finds by a name which uploads list under a new sku.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyfold.functions.files import is_csv_name
 from keyfold.operators import overlaps, textindex
 from keyfold.operators import profile as R
+from keyfold.operators.ids import materialize
 from keyfold.plans.common import table
 from keyfold.sources import csvfeed
 
@@ -60,9 +61,9 @@ def check_feed_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The records that make admitted uploads fail, with the reason."""
-    return R.quarantine_feed_records(table(spark, base_dir, "uploads"),
-                                     table(spark, base_dir, "feed_rows"))
+    """The records that make admitted uploads fail, with the reason, written to a table of their own."""
+    return materialize(R.quarantine_feed_records(table(spark, base_dir, "uploads"),
+                                                 table(spark, base_dir, "feed_rows")))
 
 
 def sku_casing_variants(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,14 +3,18 @@
 import datetime
 import os
 import random
+import tempfile
 
 import pytest
 from model import Catalog, arrival, import_upload, upload_records
-from oracle import rows_of
+from oracle import rows_of, spark_rows
+from pyspark.sql import functions as F
 
 from keyfold.functions.text import like_contains_pattern
-from keyfold.operators import overlaps, textindex
+from keyfold.operators import overlaps, search, textindex
 from keyfold.plans import imports
+from keyfold.plans.common import catalog_store
+from keyfold.schemas import PRODUCT_COLUMNS
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -75,3 +79,30 @@ def test_terms_with_wildcards_find_what_a_single_search_finds(spark):
         hit = " OR ".join(f"coalesce({c} ILIKE :p, false)" for c in ("sku", "name", "description"))
         want |= {(t, r.id) for r in spark.sql(f"SELECT id FROM {{rows}} WHERE {hit}", args={"p": like_contains_pattern(t)}, rows=products).collect()}
     assert got == want
+
+
+def test_stored_index_follows_the_table(spark, sf001):
+    store = catalog_store(spark, sf001)
+    index = textindex.SearchIndex(store, tempfile.mkdtemp(prefix="index-"))
+    terms = ["steel", "STEEL%lamp", "a_ber", "%", "wo", "", "no such text", "changed"]
+    for _ in range(2):
+        for term in terms:
+            want = search.search_text(store.read(), term)
+            assert spark_rows(index.search(term)) == spark_rows(want.select(*PRODUCT_COLUMNS))
+        # The next version renames some rows and drops others.
+        rows = store.read().filter("id % 7 <> 0")
+        store.write(rows.withColumn("name", F.expr("if(id % 5 = 0, 'Changed ' || id, name)")))
+    first, second = (spark.read.parquet(p).select("id").distinct().count() for p in sorted(index._written()))
+    assert 0 < second < first / 3
+
+
+def test_late_pages_match_a_full_sort(spark):
+    # Made-up ids: negative, repeated, missing, and crowded within a wide range.
+    ids = [-5, -5, None, None, 2 ** 40, 2 ** 40 + 1] + [10_000 + i // 2 for i in range(300)] + [i * 10 ** 6 for i in range(50)]
+    df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(3)
+    ordered = sorted((i for i in ids if i is not None), reverse=True) + [None, None]
+    for skip, limit in [(0, 5), (3, 20), (40, 7), (200, 100), (349, 4), (350, 10), (354, 9), (356, 3), (900, 5), (0, 1000), (10, 0)]:
+        got = [r.id for r in search.newest_first(df, skip, limit, sorted_rows=2).collect()]
+        assert got == ordered[skip:skip + limit], (skip, limit)
+    empty = df.limit(0)
+    assert search.newest_first(empty, 50, 5, sorted_rows=2).collect() == []
