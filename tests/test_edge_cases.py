@@ -120,7 +120,9 @@ def test_sender_opens_only_http():
     assert reply.status_code is None and reply.body is None and "http" in reply.error
 
 
-def test_csv_field_of_a_million_characters():
-    from keyfold.sources.csvfeed import parse_file
-    records, status, _, _ = parse_file("x.csv", b"name,sku,description\nn,s," + b"d" * 1_000_000 + b"\n")
-    assert status == "ok" and len(records[0][1][2]) == 1_000_000
+def test_csv_field_of_a_million_characters(spark):
+    from keyfold.sources.csvfeed import parse_uploads
+    content = b"name,sku,description\nn,s," + b"d" * 1_000_000 + b"\n"
+    files = spark.createDataFrame([("x.csv", bytearray(content))], "path string, content binary")
+    record = parse_uploads(files).filter("line_no = 1").first()
+    assert record.status == "ok" and len(record.fields[2]) == 1_000_000
