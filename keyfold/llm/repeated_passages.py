@@ -2,16 +2,17 @@
 
 A window is ``size`` consecutive words.  A word goes when some window over it has
 a word sequence that also starts in a document with a smaller id.  Windows are
-looked for level by level, at half the length first:
+looked for level by level, with runs of words that double in length:
 
-1. In every ``size`` words in a row, the run of half that length with the least
-   hash is picked.  Two equal windows pick the same run, so a repeated window
-   always holds a picked run that more than one document has.
-2. Only around such repeated runs are windows of the full length hashed and
-   compared across documents.
+1. In every window, the run of the level's length with the least hash is picked.
+   Two equal windows pick the same run, so a repeated window always holds a picked
+   run that more than one document has.
+2. Only windows around such repeated runs go on to the next level, where runs are
+   twice as long.  On the last level a run is the window itself.  The search ends
+   there, or as soon as no run is repeated.
 
-Text that occurs once is dropped at the first level, which keeps about one run
-in ``size / 4`` words.  Sequences are compared by 64-bit hash.
+Most text that occurs once is dropped at the first level, which keeps about one run
+in twenty words for windows of fifty.  Sequences are compared by 64-bit hash.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from keyfold.llm.text import attach, keyed, materialize
 from keyfold.llm.wordhash import Words, slices
 
 PASSAGE_WORDS = 50
+# The first level's runs have at least this many words.
+FIRST_RUN = 12
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -39,21 +42,31 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     share an id count as one document.
     """
     rows = keyed(docs, doc_id, text)
-    half = size - size // 2
-    picked = materialize(rows.mapInArrow(_picked_runs(half, size), "_id long, _sum long, _run long, _at int"))
-    seeds = _in_several(picked).groupBy("_id", "_sum").agg(F.collect_set("_at").alias("_seeds"))
-    windows = materialize(
-        rows.join(seeds.hint("shuffle_hash"), ["_id", "_sum"])
-        .mapInArrow(_full_windows(half, size), "_id long, _sum long, _run long, _at int"))
-    later = (_in_several(windows).filter("_id > _first")
+    asked, before = rows.withColumn("_seeds", F.lit(None).cast("array<int>")), 0
+    for length in _lengths(size):
+        runs = materialize(asked.mapInArrow(_picked_runs(before, length, size), "_id long, _sum long, _run long, _at int"))
+        repeated, some = _in_several(runs)
+        if length == size or not some:
+            break
+        seeds = repeated.groupBy("_id", "_sum").agg(F.collect_set("_at").alias("_seeds"))
+        asked, before = rows.join(seeds.hint("shuffle_hash"), ["_id", "_sum"]), length
+    later = (repeated.filter("_id > _first")
              .groupBy("_id", "_sum").agg(F.collect_set("_at").alias("_starts")))
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return (attach(slim, later, "doc_id", "text")
             .mapInArrow(_without(size), "doc_id long, n_words long, n_removed long, kept string"))
 
 
-def _in_several(runs: DataFrame) -> DataFrame:
-    """The rows whose run more than one document has, with its least document ``_first``.
+def _lengths(size: int) -> list[int]:
+    """The levels' run lengths: each twice the one before, up to ``size``."""
+    lengths = [size]
+    while lengths[0] >= 2 * FIRST_RUN:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def _in_several(runs: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows whose run more than one document has, with its least document ``_first``; and if there are any.
 
     Under a thousand runs can have over a thousandth of the rows each.  These are sent
     to every executor, so that the rows of a very common passage stay where they are.
@@ -65,7 +78,7 @@ def _in_several(runs: DataFrame) -> DataFrame:
     common, shared = counts.filter(F.col("_n") > many), counts.filter("_first < _last").select("_run", "_first")
     rare = runs.join(F.broadcast(common.select("_run")), "_run", "left_anti").join(shared, "_run")
     often = runs.join(F.broadcast(common.filter("_first < _last").select("_run", "_first")), "_run")
-    return rare.unionByName(often)
+    return rare.unionByName(often), not shared.isEmpty()
 
 
 def _rows(part: pa.RecordBatch, words: Words, at: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
@@ -87,8 +100,13 @@ def _least_ahead(values: np.ndarray, span: int) -> np.ndarray:
     return least
 
 
-def _picked_runs(half: int, size: int):
-    span = size - half + 1  # runs of the half length in one full window
+def _picked_runs(before: int, length: int, size: int):
+    """Per window the run of ``length`` words with the least hash, each run once.
+
+    Windows count that hold a seed, a repeated run of ``before`` words; on the first
+    level, where ``before`` is 0, all do.
+    """
+    span = size - length + 1  # runs in one window
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,34 +115,25 @@ def _picked_runs(half: int, size: int):
                 n = len(words.hash)
                 if n < size:
                     continue
-                runs = words.runs(np.arange(n - half + 1), half)
-                least = _least_ahead(runs, span)
-                # A window that leaves its text picks nothing.
-                text_end = np.repeat(words.first[1:], words.counts())
-                inside = np.arange(len(least)) + size <= text_end[:len(least)]
-                least = np.where(inside, least, np.uint64(0))
-                padded = np.concatenate([np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)])
-                most = ~_least_ahead(~padded, span)
+                if before:
+                    seeds, many = _places(part.column("_seeds"))
+                    begin, end = (np.repeat(edge, many) for edge in (words.first[:-1], words.first[1:]))
+                    lowest = np.maximum(begin + seeds + before - size, begin)
+                    highest = np.minimum(begin + seeds, end - size)
+                else:
+                    lowest, highest = words.first[:-1], words.first[1:] - size
+                    lowest, highest = lowest[highest >= lowest], highest[highest >= lowest]
+                window = _covered(lowest, highest + 1, n)[:n - size + 1]
+                runs = words.runs(np.arange(n - length + 1), length)
+                least = np.where(window, _least_ahead(runs, span), np.uint64(0))
+                # A run is picked if it is the least of some window that holds it.
+                edge = np.zeros(span - 1, np.uint64)
+                most = ~_least_ahead(~np.concatenate([edge, least, edge]), span)
                 at = np.flatnonzero((most == runs) & (most > 0))
                 yield _rows(part, words, at, runs[at])
     return pick
 
 
-def _full_windows(half: int, size: int):
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "_text"):
-                words = Words(part.column("_text"))
-                seeds, n = _places(part.column("_seeds"))
-                begin = np.repeat(words.first[:-1], n)
-                end = np.repeat(words.first[1:], n)
-                lowest = np.maximum(begin + seeds + half - size, begin)
-                highest = np.minimum(begin + seeds, end - size)
-                at = np.flatnonzero(_covered(lowest, highest + 1, len(words.hash)))
-                yield _rows(part, words, at, words.runs(at, size))
-    return expand
-
-
 def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a list column, and how many each row has."""
     n = np.asarray(column.value_lengths().fill_null(0))

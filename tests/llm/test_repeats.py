@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pytest
 from corpus_rows import SPACES, WORD, documents, rank, tally, texts
 
 from keyfold.llm import line_dedup, near_duplicates, repeated_passages
@@ -32,8 +33,9 @@ def test_repeated_line_after_leading_blank_lines(spark):
     assert tally(tuple(r) for r in got) == [(1, "repeated line", 1, 0), (2, "\n \n\nits own line\n\n", 7, 1)]
 
 
-def test_passages_stay_in_the_first_document_only(spark):
-    size, first = 50, {}
+@pytest.mark.parametrize("size", [50, 60, 13, 3])  # three, three, one and one level
+def test_passages_stay_in_the_first_document_only(spark, size):
+    first = {}
     split = [(i, WORD.findall(t or "")) for i, t, _ in texts()]
     for i, words in split:
         for at in range(len(words) - size + 1):
@@ -44,9 +46,9 @@ def test_passages_stay_in_the_first_document_only(spark):
         cut = {at + k for at in range(len(words) - size + 1)
                if first[tuple(words[at:at + size])] < rank(i) for k in range(size)}
         want.append((i, len(words), len(cut), " ".join(w for k, w in enumerate(words) if k not in cut)))
-    got = repeated_passages.remove_repeated_passages(documents(spark)).select("doc_id", "n_words", "n_removed", "kept")
+    got = repeated_passages.remove_repeated_passages(documents(spark), size=size).select("doc_id", "n_words", "n_removed", "kept")
     assert tally(tuple(r) for r in got.collect()) == tally(want)
-    assert sum(w[2] for w in want) > 500
+    assert sum(w[2] for w in want) > 400
 
 
 def test_near_duplicates_share_a_class(spark):
