@@ -1,9 +1,11 @@
 """Learned scores: held-out accuracy on made-up rows, and defined results without any."""
 
+import math
 import os
 import random
 import time
 
+import pytest
 from corpus_rows import documents
 
 from keyfold.llm import page_text, toxicity, url_filter
@@ -86,6 +88,44 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_evidence_equals_counting_character_by_character():
+    good, bad = ["http://a.org/news/1", "http://a.org/news/22", ""], ["http://b.biz/win", "http://b.biz/win/win/é"]
+    models = tuple(url_filter._learn(urls) for urls in (good, bad))
+
+    def read(url):
+        return "\x02" + "".join("0" if c in "0123456789" else c for c in url.lower()) + "\x03"
+
+    def chance(urls, before, character):
+        value = 1 / 128
+        for order in range(min(len(before), 5) + 1):
+            context = before[len(before) - order:]
+            after = [t[i] for t in map(read, urls) for i in range(max(order, 1), len(t)) if t[i - order:i] == context]
+            if after:
+                value = (after.count(character) + len(set(after)) * value) / (len(after) + len(set(after)))
+        return value
+
+    asked = ["http://a.biz/news/7", "", "é", "HTTP://B.biz/win/news"]
+    want = []
+    for text in map(read, asked):
+        steps = [math.log(chance(good, text[:i], text[i]) / chance(bad, text[:i], text[i])) for i in range(1, len(text))]
+        want.append(sum(steps) / len(steps))
+    assert url_filter._evidence(models, asked).tolist() == pytest.approx(want)
+
+
+def test_urls_without_a_rule_follow_the_characters(spark):
+    # Made-up hosts: allowed ones speak of books, blocked ones of prizes.
+    rules = (("good.com", "/", "allow"), ("bad.com", "/", "block"))
+    rng, rows = random.Random(8), []
+    for i in range(1200):
+        kind, words = [("good", ["book", "library", "reader"]), ("bad", ["prize", "winner", "jackpot"])][i % 2]
+        host = "other.org" if i % 3 == 0 else f"{kind}.com"
+        rows.append((i, f"http://{host}/{'-'.join(rng.choices(words, k=3))}/{rng.randrange(1000)}"))
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules=rules).collect()
+    assert all((r.evidence is None) == (r.rule is not None) for r in got)
+    assert sum(r.verdict == ("allow", "block")[r.page_id % 2] for r in got) > 0.98 * len(got)
+
+
 def test_page_text(spark):
     story = "The bridge &amp; the old\n mill were closed on <b>Mon</b>day after the river rose above its banks again."
     page = ("<html><head><title>T</title><script>var a = '<p>no</p>';</script></head><body><nav><a href='/'>Home</a> "
