@@ -2,60 +2,79 @@
 
 The hashes of all lines seen so far are kept in sorted runs, arranged in levels.
 Documents arrive in batches of rising ids.  Each batch takes its distinct line
-hashes, drops those that a run already has with an anti-join, and adds the rest as
-a new run on the lowest level.  When a level holds ``fanout`` runs they are merged
-into one run on the next, so a batch meets few runs however many came before.
+hashes, drops those that a run already has with a merge anti-join, and adds the rest
+as a new run on the lowest level.  When a level holds two runs they are merged into
+one run on the next, so a batch meets few runs however many came before.
+
+Runs are bucketed tables: the same hash lies in the same bucket of each, so neither
+joining nor merging them shuffles what is stored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.text import (SPACES, ascii_lower, attach, keyed, materialize,
                               replace_columns)
+from keyfold.session import work_path
 
 MIN_CHARS = 10
 BATCHES = 4
-FANOUT = 3
+LINE = ["_line", "_check"]
+# Lines with over one in this many of all rows are joined apart from the others.
+COMMON = 1000
 
 
 class LineRuns:
     """Sorted runs of line hashes with the document that first had each line."""
 
-    def __init__(self, fanout: int = FANOUT):
-        self.fanout = fanout
-        self.levels: list[list[DataFrame]] = [[]]
+    def __init__(self):
+        self.levels: list[DataFrame | None] = []
 
     def add(self, lines: DataFrame) -> None:
         """Take in a batch of ``_line``, ``_check``, ``_id`` whose ids exceed all earlier ones."""
-        fresh = lines.groupBy("_line", "_check").agg(F.min("_id").alias("_owner"))
+        fresh = lines.groupBy(*LINE).agg(F.min("_id").alias("_owner"))
         for run in self.runs():
-            fresh = fresh.join(run, ["_line", "_check"], "left_anti")
+            fresh = fresh.join(run.hint("merge"), LINE, "left_anti")
         self._store(fresh, 0)
 
     def runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
+        return [run for run in self.levels if run is not None]
 
-    def owners(self) -> DataFrame:
-        """``_line``, ``_check`` and ``_owner`` of every line; no line is in two runs."""
-        return _union(self.runs())
+    def find(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with their ``_owner``, null for lines that no run has."""
+        owners = [F.lit(None).cast("long")]
+        for i, run in enumerate(self.runs()):
+            lines = lines.join(run.withColumnRenamed("_owner", f"_owner{i}").hint("merge"), LINE, "left")
+            owners.append(F.col(f"_owner{i}"))
+        return lines.withColumn("_owner", F.coalesce(*owners)).drop(*[f"_owner{i}" for i in range(len(owners))])
 
     def _store(self, run: DataFrame, level: int) -> None:
+        run = _sorted_run(run)
         if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(materialize(
-            run.repartitionByRange("_line").sortWithinPartitions("_line", "_check")))
-        if len(self.levels[level]) == self.fanout:
-            merged, self.levels[level] = _union(self.levels[level]), []
-            self._store(merged, level + 1)
-
-
-def _union(runs: list[DataFrame]) -> DataFrame:
-    whole = runs[0]
-    for run in runs[1:]:
-        whole = whole.unionByName(run)
-    return whole
+            self.levels.append(None)
+        if self.levels[level] is None:
+            self.levels[level] = run
+            return
+        # No line is in both, so one of the two owners is null.
+        other, self.levels[level] = self.levels[level].withColumnRenamed("_owner", "_other"), None
+        self._store(run.join(other.hint("merge"), LINE, "full").select(
+            *LINE, F.coalesce("_owner", "_other").alias("_owner")), level + 1)
+
+
+def _sorted_run(run: DataFrame) -> DataFrame:
+    """``run`` written to the shared work folder in sorted buckets, one for each shuffle partition."""
+    spark = run.sparkSession
+    name = f"line_run_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (run.write.format("parquet").bucketBy(buckets, *LINE).sortBy(*LINE)
+     .option("path", work_path(spark, "lines")).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name goes; the files have a path of their own
+    return stored
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -78,9 +97,10 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .filter(F.char_length("_part") >= min_chars)
         .select("_id", "_sum", "_at", F.xxhash64("_part").alias("_line"), F.hash("_part").alias("_check")))
     seen = LineRuns()
-    for low, high in _id_ranges(lines, batches):
+    ranges, common = _survey(lines, batches)
+    for low, high in ranges:
         seen.add(lines.filter(F.col("_id").between(low, high)))
-    cut = (lines.join(seen.owners(), ["_line", "_check"]).filter("_id > _owner")
+    cut = (_with_owners(lines, seen, common).filter("_id > _owner")
            .groupBy("_id", "_sum").agg(F.sort_array(F.collect_set("_at")).alias("_cut")))
     found = attach(docs, cut, doc_id, text)
     all_lines = F.split(F.col(text), "\n", -1)
@@ -92,13 +112,31 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     }).drop("__cut")
 
 
-def _id_ranges(lines: DataFrame, batches: int) -> list[tuple[int, int]]:
-    """Id ranges with about equally many lines, in rising order, covering every id."""
+def _survey(lines: DataFrame, batches: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Id ranges with about equally many lines, in rising order, covering every id; and very common lines."""
     share = [i / batches for i in range(1, batches)]
-    cuts = sorted({int(x) for x in lines.agg(
-        F.percentile_approx("_id", share, 1000).alias("q")).first()["q"] or []})
+    found = lines.agg(F.percentile_approx("_id", share, 1000).alias("cuts"), F.count("*").alias("n"),
+                      F.expr(f"approx_top_k(_line, {COMMON}, {10 * COMMON})").alias("top")).first()
+    cuts = sorted({int(x) for x in found["cuts"] or []})
     edges = [-(2 ** 63), *[c + 1 for c in cuts], 2 ** 63 - 1]
-    return [(a, b - 1 if b != edges[-1] else b) for a, b in zip(edges, edges[1:], strict=False)]
+    ranges = [(a, b - 1 if b != edges[-1] else b) for a, b in zip(edges, edges[1:], strict=False)]
+    return ranges, [t["item"] for t in found["top"] or [] if t["count"] * COMMON > found["n"]]
+
+
+def _with_owners(lines: DataFrame, seen: LineRuns, common: list[int]) -> DataFrame:
+    """``lines`` with their ``_owner``.
+
+    The owners of ``common`` lines, at most ``COMMON`` hashes, are sent to every
+    executor, so that no task gets all rows of such a line.
+    """
+    if not common:
+        return seen.find(lines)
+    is_common = F.col("_line").isin(common)
+    found = seen.find(lines.filter(~is_common))
+    for run in seen.runs():
+        owners = F.broadcast(run.filter(is_common))
+        found = found.unionByName(lines.filter(is_common).join(owners, LINE).select(found.columns))
+    return found
 
 
 def _without(items: Column, cut: Column) -> Column:

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 from corpus_rows import SPACES, WORD, documents, rank, tally, texts
+from pyspark.sql import functions as F
 
 from keyfold.llm import line_dedup, near_duplicates, repeated_passages
 
@@ -33,6 +34,26 @@ def test_repeated_line_after_leading_blank_lines(spark):
     assert tally(tuple(r) for r in got) == [(1, "repeated line", 1, 0), (2, "\n \n\nits own line\n\n", 7, 1)]
 
 
+def test_stored_line_runs_are_never_shuffled(spark):
+    seen = line_dedup.LineRuns()
+    for batch in range(3):
+        seen.add(spark.range(5000).selectExpr(f"id * {batch + 2} as _line", f"{batch} as _id").withColumn("_check", F.hash("_line")))
+    assert [run is not None for run in seen.levels] == [True, True]
+    lines = spark.range(20_000).selectExpr("id as _line", "hash(id) as _check")
+    found = seen.find(lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    want = {n * step: step - 2 for step in (4, 3, 2) for n in range(5000)}
+    assert {r._line: r._owner for r in found.collect()} == {n: want.get(n) for n in range(20_000)}
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2
+
+
+def test_very_common_lines_are_found_too(spark):
+    # One line in every document, and one that starts in the second.
+    rows = [(i, "\n".join(["a line that all have", *["one that most have"] * (i > 0), f"its own line {i}"]), "a") for i in range(50)]
+    got = line_dedup.dedup_lines(documents(spark, rows)).select("doc_id", "text").collect()
+    assert {r.doc_id: r.text.count("\n") for r in got} == {i: 1 if i < 2 else 0 for i in range(50)}
+
+
 @pytest.mark.parametrize("size", [50, 60, 13, 3])  # three, three, one and one level
 def test_passages_stay_in_the_first_document_only(spark, size):
     first = {}
