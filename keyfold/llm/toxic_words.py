@@ -22,8 +22,6 @@ from keyfold.llm.wordhash import Words, mix, slices
 DISCOUNT = 0.75
 # Standard deviations by which a word must be more frequent in toxic texts.
 CHANCE = 2.0
-# All word pairs are counted from one in this many, picked by hash.
-PAIR_SAMPLE = 64
 # Scripts without spaces between words.
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
@@ -82,11 +80,12 @@ def _evidence(counts: DataFrame, texts: DataFrame) -> Evidence:
         (F.col("plain") == 0) | (rate > CHANCE * F.sqrt(1 / F.col("toxic") + 1 / F.col("plain"))))
     rows = telling.toPandas().sort_values("word")
     word = rows["word"].to_numpy(np.int64)
-    pairs = materialize(texts.mapInArrow(
-        _contexts(texts.sparkSession.sparkContext.broadcast(word)), "word long, pair long").distinct())
-    after = pairs.filter("word is not null").groupBy("word").agg(F.count("*").alias("n")).toPandas()
-    contexts = rows["word"].map(after.set_index("word")["n"]).to_numpy(np.float64)
-    backoff = contexts / (PAIR_SAMPLE * max(pairs.filter("word is null").count(), 1))
+    pairs = texts.mapInArrow(
+        _contexts(texts.sparkSession.sparkContext.broadcast(word)), "word long, pair long").distinct()
+    after = materialize(pairs.groupBy("word").agg(F.count("*").alias("n")))
+    known = after.filter("word is not null").toPandas()  # without nulls, as these would turn hashes into floats
+    contexts = rows["word"].map(known.set_index("word")["n"]).to_numpy(np.float64)
+    backoff = contexts / max(after.agg(F.sum("n")).first()[0] or 0, 1)
     # Half a text more on each side keeps the logarithms of small counts steady.
     logs, spread = [], 0.0
     for name in ("toxic", "plain"):
@@ -99,8 +98,7 @@ def _evidence(counts: DataFrame, texts: DataFrame) -> Evidence:
 
 
 def _contexts(shared):
-    """Pairs of neighbouring words: all that end in a word of ``shared``, and, without
-    a word, a sample of all pairs."""
+    """All different pairs of neighbouring words, with the second where it is one of ``shared``."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_words"):
@@ -109,13 +107,10 @@ def _contexts(shared):
                 before[1:] = words.hash[:-1]
                 before[words.first[:-1][words.counts() > 0]] = 0
                 pair = mix(before * np.uint64(31) + words.hash)
-                asked = _places(shared.value, words.hash.astype(np.int64)) >= 0
-                own, first = np.unique(pair[asked], return_index=True)
-                some = np.unique(pair[pair % np.uint64(PAIR_SAMPLE) == 0])
-                word = pa.array(words.hash[asked][first].astype(np.int64))
+                pair, first = np.unique(pair, return_index=True)
+                word = words.hash[first].astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([word, pa.nulls(len(some), pa.int64())]),
-                     pa.array(np.concatenate([own, some]).astype(np.int64))], ["word", "pair"])
+                    [pa.array(word, mask=_places(shared.value, word) < 0), pa.array(pair.astype(np.int64))], ["word", "pair"])
     return contexts
 
 
