@@ -106,3 +106,9 @@ def test_late_pages_match_a_full_sort(spark):
         assert got == ordered[skip:skip + limit], (skip, limit)
     empty = df.limit(0)
     assert search.newest_first(empty, 50, 5, sorted_rows=2).collect() == []
+
+
+def test_overlaps_do_not_depend_on_how_uploads_are_cut_into_blocks(spark, sf001):
+    tables = [spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("uploads", "feed_rows")]
+    whole = sorted(overlaps.upload_overlaps(*tables).collect())
+    assert whole and sorted(overlaps.upload_overlaps(*tables, block_keys=1500).collect()) == whole
