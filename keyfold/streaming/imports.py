@@ -2,8 +2,9 @@
 
 Files are taken in modification-time order.  Every file is its own
 all-or-nothing import, applied to the catalog left by the files before it;
-a micro-batch of several files runs them as one sequential import run, so
-larger batches rewrite the catalog less often with the same result.  Files
+a micro-batch of several files runs them as one sequential import run with the
+same result.  Each micro-batch rewrites the catalog, so batches are cut by bytes and
+not by number of files: many small files waiting in the folder cost one rewrite.  Files
 not named ``.csv`` are skipped.  A failing file is reported and the stream
 goes on.
 
@@ -29,20 +30,23 @@ from keyfold.sources.tables import VersionedTable
 from keyfold.streaming.common import ANY_AGE, BATCH, STREAM, base_version, committed, run_stream
 
 
+# What one micro-batch takes of the files that wait, if no number of files is given.
+BATCH_BYTES = 2 * 1024 ** 3
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def stream_import(spark: SparkSession, landing: str, store: VersionedTable,
-                  checkpoint: str, files_per_batch: int = 50,
+                  checkpoint: str, files_per_batch: int | None = None,
                   available_now: bool = True, name: str = "imports"):
     """Merge every CSV file landing in ``landing`` into ``store``.
 
+    A micro-batch takes up to ``files_per_batch`` files, or else ``BATCH_BYTES`` of them.
     ``name`` tells this stream's batches from those of other streams on ``store``.
     Outcomes go to the store's :class:`ImportLedger`; see :func:`import_reports`.
     """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("pathGlobFilter", CSV_GLOB)
-             .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE)
+             .option("pathGlobFilter", CSV_GLOB).option(*limit).option("maxFileAge", ANY_AGE)
              .load(landing))
     ledger = ImportLedger(store)
 

@@ -187,3 +187,16 @@ def test_streams_read_tables_kept_as_files_or_folders(spark, sf0001):
         spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
     for job in (plans.stream_product_requests, plans.stream_webhook_deliveries):
         assert sorted(job(spark, sf0001).collect(), key=repr) == sorted(job(spark, folder).collect(), key=repr)
+
+
+def test_many_small_files_rewrite_the_catalog_once(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for i in range(60):
+        _csv(landing, f"{i:02d}.csv", i, f"name,sku,description\nBolt {i},B-{i % 7},\n".encode())
+    store = VersionedTable(spark, os.path.join(work, "catalog"), PRODUCTS)
+    stream_import(spark, landing, store, os.path.join(work, "ckpt"))
+    assert len(store.versions()) == 1
+    assert import_reports(store).count() == 60
+    assert [r[1:3] for r in _products(store)] == [(f"B-{i % 7}", f"Bolt {i}") for i in (56, 57, 58, 59, 53, 54, 55)]
