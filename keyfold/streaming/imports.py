@@ -54,7 +54,8 @@ def stream_import(spark: SparkSession, landing: str, store: VersionedTable,
         # Parsed once and written, so that no file's bytes are read again.
         parsed = materialize(csvfeed.parse_uploads(batch))
         earlier = ledger.rows([r for r in ledger.runs() if r.startswith(f"{name}-") and r < _run(name, batch_id)])
-        arrived = batch.select("path", F.unix_millis("modificationTime").alias("mtime_ms"))
+        # Written too, as every other use would list all files again.
+        arrived = materialize(batch.select("path", F.unix_millis("modificationTime").alias("mtime_ms")))
         order = number_rows(arrived.unionByName(_empty_files(spark, landing, arrived, earlier)),
                             ["mtime_ms", "path"], out="upload_id")
         feed = csvfeed.as_feed_rows(parsed, order.select("path", "upload_id"))
