@@ -59,6 +59,17 @@ def shape_records(records: DataFrame) -> DataFrame:
     )
 
 
+def key_records(feed_rows: DataFrame) -> DataFrame:
+    """Distinct records as :func:`shape_records` gives them, but narrow.
+
+    Names are cut to '' and skus and descriptions are left out: enough to tell which
+    uploads fail and which keys they hold.
+    """
+    return (shape_records(feed_rows).select("upload_id", "line_no", "blank", "three", "key",
+                                            F.when(F.col("name").isNotNull(), F.lit("")).alias("name")).distinct()
+            .withColumns({"sku": F.lit(None).cast("string"), "description": F.lit(None).cast("string")}))
+
+
 def record_groups(shaped: DataFrame) -> DataFrame:
     """One pass over the records: a row per upload, shape and key.
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from keyfold.functions import catalog_key, is_blank, trim_edges
-from keyfold.operators.ids import materialize, number_rows
+from keyfold.operators.ids import materialize
 from keyfold.operators.imports import arrival_order, run_imports
 from keyfold.operators.mutate import distinct_requests
-from keyfold.operators.scans import in_order, previous_value
 
 VALUES = ["sku", "name", "description"]
 
@@ -22,24 +22,29 @@ def product_history(catalog: DataFrame, uploads: DataFrame, feed_rows: DataFrame
     given), valid_to (the next state's valid_from, NULL for the last).  An import that
     repeats a product's values starts no version.
 
-    States are compared with the row before in one sort by product and time, so a product
-    that every upload holds is spread over many tasks.
+    The feed is moved once, by key, and each product's states are compared in order there:
+    at most one for each upload.
     """
     run = run_imports(catalog, arrival_order(uploads), feed_rows)
-    given = catalog.select("id", F.lit(0).cast("long").alias("seq"), *VALUES, "active",
-                           F.lit(None).cast("long").alias("upload_id"))
-    written = run.writes.join(run.keys.select("key", "id", "active"), "key")
-    states = given.unionByName(written.select(*given.columns))
-    rows = previous_value(in_order(states, ["id", "seq"]), F.struct("id", *VALUES), "_before")
-    same = F.col("_before").eqNullSafe(F.struct("id", *VALUES))
-    changes = materialize(number_rows(rows.filter(~same).select(*given.columns), ["id", "seq"], out="_rank"))
-    first = changes.groupBy("id").agg(F.min("_rank").alias("_first"))
     arrivals = uploads.select("upload_id", F.col("uploaded_at").alias("valid_from"))
-    versions = materialize(changes.join(first, "id").join(arrivals, "upload_id", "left").select(
-        "id", (F.col("_rank") - F.col("_first") + 1).alias("version"), *VALUES, "active", "upload_id", "valid_from"))
-    after = versions.filter("version > 1").select("id", (F.col("version") - 1).alias("version"),
-                                                  F.col("valid_from").alias("valid_to"))
-    return versions.join(after, ["id", "version"], "left")
+    made = materialize(run.keys.filter("is_new").select("key", F.col("id").alias("_made")))
+    # The catalog's rows come first, as if an upload before all others had written them.
+    given = (catalog.select(catalog_key("sku").alias("key"), F.struct("id", "active", *VALUES).alias("owner"))
+             .groupBy("key").agg(F.collect_list("owner").alias("owners")).withColumn("seq", F.lit(0).cast("long")))
+    rows = run.records.unionByName(given, allowMissingColumns=True).repartition("key")
+    states = (rows.groupBy("key", "seq").agg(F.min(F.struct("line_no", *VALUES, "upload_id", "owners")).alias("s"))
+              .withColumn("owners", F.first("s.owners").over(Window.partitionBy("key").orderBy("seq")))
+              .select("key", "seq", "s.upload_id", *[f"s.{v}" for v in VALUES], F.explode_outer("owners").alias("owner")))
+    states = states.select("key", "seq", "upload_id", "owner.id", "owner.active", *[
+        F.when(F.col("seq") == 0, F.col(f"owner.{v}")).otherwise(F.col(v)).alias(v) for v in VALUES])
+    by_time = Window.partitionBy("key", "id").orderBy("seq")
+    values = F.struct(*VALUES)
+    changes = (states.withColumn("_before", F.lag(values).over(by_time)).filter(~F.col("_before").eqNullSafe(values))
+               .join(arrivals, "upload_id", "left"))
+    return (changes.withColumns({"version": F.row_number().over(by_time).cast("long"), "valid_to": F.lead("valid_from").over(by_time)})
+            .join(made, "key", "left")
+            .select(F.coalesce("id", "_made").alias("id"), "version", *VALUES,
+                    F.coalesce("active", F.lit(True)).alias("active"), "upload_id", "valid_from", "valid_to"))
 
 
 def edits_lost_to_imports(catalog: DataFrame, uploads: DataFrame, feed_rows: DataFrame,
@@ -59,10 +64,10 @@ def edits_lost_to_imports(catalog: DataFrame, uploads: DataFrame, feed_rows: Dat
         F.max(F.struct("request_id", "requested_at")).alias("edit"))
     edited = latest.join(catalog.select("id", catalog_key("sku").alias("key")), "id").select(
         "id", "key", "edit.request_id", "edit.requested_at")
-    writes = run_imports(catalog, arrival_order(uploads), feed_rows).writes.join(
+    records = run_imports(catalog, arrival_order(uploads), feed_rows).records.join(
         uploads.select("upload_id", "uploaded_at"), "upload_id")
     # A key has one edit, so each import's record meets at most one row.
-    later = edited.join(writes, "key").filter(F.col("uploaded_at") > F.col("requested_at"))
+    later = materialize(edited).join(records, "key").filter(F.col("uploaded_at") > F.col("requested_at"))
     first = later.groupBy("id", "request_id").agg(
-        F.min(F.struct("uploaded_at", "upload_id", "name", "description")).alias("lost"))
+        F.min(F.struct("uploaded_at", "upload_id", "line_no", "name", "description")).alias("lost"))
     return first.select("id", "request_id", "lost.upload_id", "lost.uploaded_at", "lost.name", "lost.description")

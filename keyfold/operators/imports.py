@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key, truncated_percent
-from keyfold.operators.feed import FeedView, admitted_uploads, upload_checks, upload_status
+from keyfold.operators.feed import (FeedView, admitted_uploads, key_records, record_groups, shape_records,
+                                    upload_checks, upload_status)
 from keyfold.operators.ids import (DEFAULT_BROADCAST_BYTES, estimated_bytes, materialize,
                                    number_rows)
 from keyfold.schemas import PRODUCT_COLUMNS
@@ -58,7 +59,7 @@ class ImportRun:
     report: DataFrame    # one row per admitted upload
     keys: DataFrame      # one row per key touched by a successful upload
     last_id: DataFrame   # one row: the catalog's last id after the run
-    writes: DataFrame    # upload_id, seq, key, sku, name, description: winners that were applied
+    records: DataFrame   # of successful uploads: upload_id, seq, line_no, key, sku, name, description
 
 
 def single_upload_order(spark, upload_id: int) -> DataFrame:
@@ -78,24 +79,21 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
     if last_id is None:
         last_id = last_id_of(catalog)
     order = order.select("upload_id", "seq")
-    feed = FeedView(feed_rows, materialized=True)
-    # ``status`` is one row per upload, built from the written groups; the
-    # planner broadcasts it only when its estimated size is below the
-    # broadcast threshold.
-    status = upload_status(order, feed.checks).join(order.select("upload_id", "seq"),
-                                                    "upload_id")
+    # Whether an upload fails, and how many hold a key, needs no names or descriptions.
+    groups = materialize(record_groups(key_records(feed_rows)))
+    # Written, so that the planner knows that it is one small row per upload.
+    status = materialize(upload_status(order, upload_checks(groups)).join(order, "upload_id"))
     good = status.filter("status = 'SUCCESS'").select("upload_id", "seq")
-
-    # One row per successful upload and key, with the upload's position.
-    held = feed.winners.filter(F.col("key").isNotNull()).join(good, "upload_id")
-    last = F.max_by(F.struct("sku", "name", "description", "upload_id"), "seq")
-    per_key = held.groupBy("key").agg(
-        F.min("seq").alias("first_seq"),
-        F.min_by("upload_id", "seq").alias("first_upload"),
-        last.alias("last"),
-        F.count(F.lit(1)).alias("uploads"),
-    )
-
+    held = groups.filter("three AND key IS NOT NULL").join(good, "upload_id").groupBy("key").agg(
+        F.min("seq").alias("first_seq"), F.min_by("upload_id", "seq").alias("first_upload"),
+        F.count(F.lit(1)).alias("uploads"))
+
+    # The latest upload's earliest record; copies of a record change nothing.
+    records = (shape_records(feed_rows.select("upload_id", "line_no", "fields")).filter("key IS NOT NULL")
+               .join(good, "upload_id").select("upload_id", "seq", "line_no", "key", "sku", "name", "description"))
+    last = F.max_by(F.struct("sku", "name", "description", "upload_id"), F.struct("seq", -F.col("line_no")))
+    per_key = records.groupBy("key").agg(last.alias("last")).join(held, "key").select(
+        "key", "first_seq", "first_upload", "last", "uploads")
     per_key = materialize(per_key)
     current = catalog.select(*PRODUCT_COLUMNS).withColumn("key", catalog_key("sku"))
     if estimated_bytes(per_key) <= broadcast_bytes:
@@ -166,8 +164,7 @@ def run_imports(catalog: DataFrame, order: DataFrame, feed_rows: DataFrame,
         "error_type", "error",
     )
     new_last = created.agg(F.coalesce(F.max("id"), F.lit(last_id)).alias("last_id"))
-    return ImportRun(final, report, keys, new_last,
-                     held.select("upload_id", "seq", "key", "sku", "name", "description"))
+    return ImportRun(final, report, keys, new_last, records)
 
 
 # -- one upload --------------------------------------------------------------

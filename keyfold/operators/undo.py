@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key
+from keyfold.operators.ids import materialize
 from keyfold.schemas import PRODUCT_COLUMNS
 
 
@@ -15,17 +16,18 @@ def largest_import(report: DataFrame) -> int | None:
     return None if best is None else -best[1]
 
 
-def undo_upload(before: DataFrame, after: DataFrame, writes: DataFrame, upload_id: int) -> DataFrame:
+def undo_upload(before: DataFrame, after: DataFrame, records: DataFrame, upload_id: int) -> DataFrame:
     """``after`` without what ``upload_id`` wrote, where no later upload wrote over it.
 
-    ``before`` and ``after`` are the catalog at both ends of a run and ``writes`` its
-    applied records (see :class:`keyfold.operators.imports.ImportRun`).  Rows that the
+    ``before`` and ``after`` are the catalog at both ends of a run and ``records`` those
+    of its successful uploads (see :class:`keyfold.operators.imports.ImportRun`).  Rows that the
     upload changed get back their values from before it; rows that it inserted go.  An
     upload without applied records, such as a failed one, changes nothing.
     """
-    undone = writes.filter(F.col("upload_id") == upload_id).select("key", F.col("seq").alias("_undone"))
-    earlier = F.when(F.col("seq") < F.col("_undone"), F.col("seq"))
-    last = (writes.join(undone, "key").groupBy("key", "_undone")
+    # Written, so that the planner sees how small one upload is and leaves the feed in place.
+    undone = materialize(records.filter(F.col("upload_id") == upload_id).select("key", F.col("seq").alias("_undone")).distinct())
+    earlier = F.when(F.col("seq") < F.col("_undone"), F.struct("seq", -F.col("line_no")))
+    last = (records.join(undone, "key").groupBy("key", "_undone")
             .agg(F.max("seq").alias("_last"), F.max_by(F.struct("sku", "name", "description"), earlier).alias("_old"))
             .filter("_last = _undone").select("key", "_old", F.lit(True).alias("_hit")))
     first = before.select("id", F.struct("sku", "name", "description").alias("_first"))

@@ -98,7 +98,7 @@ def undo_upload(spark: SparkSession, base_dir: str, upload_id: int | None = None
     if upload_id is None:
         upload_id = undo.largest_import(run.report)
     if upload_id is not None:
-        store.write(undo.undo_upload(before, store.read(), run.writes, upload_id), last_id=store.last_id(),
+        store.write(undo.undo_upload(before, store.read(), run.records, upload_id), last_id=store.last_id(),
                     job=f"undo {upload_id}")
     return store.read()
 

@@ -1,5 +1,6 @@
 """States of products over time, and notices of completed imports."""
 
+import datetime
 import json
 import os
 import tempfile
@@ -10,6 +11,7 @@ from oracle import rows_of
 from pyspark.sql import functions as F
 
 from keyfold.operators import delivery as D
+from keyfold.operators import history
 from keyfold.operators.outbox import Outbox
 from keyfold.plans import imports as P
 from keyfold.plans.common import catalog_store
@@ -73,3 +75,23 @@ def test_notices_are_written_before_they_are_sent_and_sent_once(spark, sf0001):
     assert len(runs[0]) == hooks.filter(F.col("enabled") & (F.col("event") == "import.completed")).count() > 0
     assert all(json.loads(r.payload) == {"event": "import.completed", **store.latest().summary} for r in runs[0])
     assert not upload or upload[0].payload == runs[0][0].payload
+
+
+def _reads_feed(df):
+    """Whether ``df`` takes its texts from the feed itself and not from a written copy."""
+    return any("feed_rows.parquet" in f for f in df.inputFiles())
+
+
+def test_history_writes_no_copy_of_the_feed(spark, sf0001):
+    assert _reads_feed(P.product_history(spark, sf0001))
+
+
+def test_products_with_equal_keys_have_histories_of_their_own(spark):
+    products = spark.createDataFrame([(1, "A-1", "one", None, True), (2, "a-1", "two", None, False), (3, "B", "b", None, True)],
+                                     "id long, sku string, name string, description string, active boolean")
+    uploads = spark.createDataFrame([(1, "f.csv", datetime.datetime(2026, 1, 1))], "upload_id long, file_name string, uploaded_at timestamp")
+    feed = spark.createDataFrame([(1, 1, ["two", "a-1", None]), (1, 2, ["new", "C", None])], "upload_id long, line_no int, fields array<string>")
+    got = history.product_history(products, uploads, feed).select("id", "version", "sku", "name", "active", "upload_id")
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == [
+        (1, 1, "A-1", "one", True, None), (1, 2, "a-1", "two", True, 1), (2, 1, "a-1", "two", False, None),
+        (3, 1, "B", "b", True, None), (4, 1, "C", "new", True, 1)]
