@@ -86,6 +86,10 @@ def test_history_writes_no_copy_of_the_feed(spark, sf0001):
     assert _reads_feed(P.product_history(spark, sf0001))
 
 
+def test_lost_edits_write_no_copy_of_the_feed(spark, sf0001):
+    assert _reads_feed(P.edits_lost_to_imports(spark, sf0001))
+
+
 def test_products_with_equal_keys_have_histories_of_their_own(spark):
     products = spark.createDataFrame([(1, "A-1", "one", None, True), (2, "a-1", "two", None, False), (3, "B", "b", None, True)],
                                      "id long, sku string, name string, description string, active boolean")
