@@ -27,11 +27,8 @@ from keyfold.operators.imports import run_imports
 from keyfold.sources import csvfeed
 from keyfold.sources.ledger import ImportLedger
 from keyfold.sources.tables import VersionedTable
-from keyfold.streaming.common import ANY_AGE, BATCH, STREAM, base_version, committed, run_stream
+from keyfold.streaming.common import ANY_AGE, BATCH, STREAM, base_version, batch_limit, committed, run_stream
 
-
-# What one micro-batch takes of the files that wait, if no number of files is given.
-BATCH_BYTES = 2 * 1024 ** 3
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -40,13 +37,12 @@ def stream_import(spark: SparkSession, landing: str, store: VersionedTable,
                   available_now: bool = True, name: str = "imports"):
     """Merge every CSV file landing in ``landing`` into ``store``.
 
-    A micro-batch takes up to ``files_per_batch`` files, or else ``BATCH_BYTES`` of them.
+    A micro-batch takes up to ``files_per_batch`` files, or else as :func:`batch_limit` says.
     ``name`` tells this stream's batches from those of other streams on ``store``.
     Outcomes go to the store's :class:`ImportLedger`; see :func:`import_reports`.
     """
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("pathGlobFilter", CSV_GLOB).option(*limit).option("maxFileAge", ANY_AGE)
+             .option("pathGlobFilter", CSV_GLOB).option(*batch_limit(store, files_per_batch)).option("maxFileAge", ANY_AGE)
              .load(landing))
     ledger = ImportLedger(store)
 

@@ -7,6 +7,8 @@ on the latest catalog.  If some request arrives late, the whole log is replayed
 the catalog that the stream started on, which gives the result of one pass in id
 order.  Only where another job has written to the store since then, late requests are
 applied to the latest catalog instead, so that the other job's work stays.
+
+Each batch rewrites the catalog, so batches are cut by bytes and not by number of files.
 """
 
 from __future__ import annotations
@@ -19,22 +21,23 @@ from pyspark.sql import functions as F
 from keyfold.operators.replay import replay_requests
 from keyfold.sources import hadoopfs
 from keyfold.sources.tables import Version, VersionedTable
-from keyfold.streaming.common import (ANY_AGE, BATCH, STREAM, base_version, committed,
-                                      run_stream)
+from keyfold.streaming.common import (ANY_AGE, BATCH, STREAM, base_version, batch_limit,
+                                      committed, run_stream)
 
 MAX_REQUEST, START = "max_request_id", "start_version"
 
 
 def stream_product_requests(spark: SparkSession, source: str, schema, store: VersionedTable,
                             checkpoint: str, file_glob: str = "*.parquet",
-                            files_per_batch: int = 10, available_now: bool = True,
+                            files_per_batch: int | None = None, available_now: bool = True,
                             name: str = "requests"):
     """Apply request files arriving in ``source`` to the catalog in ``store``.
 
+    A micro-batch takes up to ``files_per_batch`` files, or else as :func:`batch_limit` says.
     ``name`` tells this stream's batches from those of other streams on ``store``.
     """
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE)
+              .option(*batch_limit(store, files_per_batch)).option("maxFileAge", ANY_AGE)
               .parquet(source))
     log = os.path.join(store.root, "_requests", name)
 

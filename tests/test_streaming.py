@@ -200,3 +200,16 @@ def test_many_small_files_rewrite_the_catalog_once(spark):
     assert len(store.versions()) == 1
     assert import_reports(store).count() == 60
     assert [r[1:3] for r in _products(store)] == [(f"B-{i % 7}", f"Bolt {i}") for i in (56, 57, 58, 59, 53, 54, 55)]
+
+
+def test_many_small_request_files_rewrite_the_catalog_once(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    log = spark.read.parquet(os.path.join(sf0001, "product_requests.parquet"))
+    source = os.path.join(work, "source")
+    log.repartition(25, "request_id").write.parquet(source)
+    store = VersionedTable(spark, os.path.join(work, "catalog"), PRODUCTS)
+    store.register(os.path.join(sf0001, "products.parquet"))
+    wanted = sorted(tuple(r) for r in replay_requests(store.read(), log, store.last_id()).catalog.select(*store.read().columns).collect())
+    SR.stream_product_requests(spark, source, log.schema, store, os.path.join(work, "ckpt"))
+    assert len(store.versions()) == 2
+    assert _products(store) == wanted
