@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key, truncated_percent
-from keyfold.operators.feed import (FeedView, admitted_uploads, key_records, record_groups, shape_records,
-                                    upload_checks, upload_status)
+from keyfold.operators.feed import (FeedView, admitted_uploads, key_records, key_winners, record_groups,
+                                    shape_records, upload_checks, upload_status)
 from keyfold.operators.ids import (DEFAULT_BROADCAST_BYTES, estimated_bytes, materialize,
                                    number_rows)
 from keyfold.schemas import PRODUCT_COLUMNS
@@ -277,18 +277,19 @@ def import_progress(summary: DataFrame) -> DataFrame:
     )
 
 
-def upload_writes(uploads: DataFrame, feed: FeedView) -> DataFrame:
+def upload_writes(uploads: DataFrame, groups: DataFrame) -> DataFrame:
     """The records that successful uploads write, as upserts for a replay.
 
-    Columns: _time (arrival), _source (0), _seq, and those of
+    ``groups`` are those of :func:`keyfold.operators.feed.record_groups`.  Columns: _time
+    (arrival), _source (0), _seq, line_no, and those of
     :func:`keyfold.operators.replay.normalize_requests` but ``at``.
     """
-    good = (upload_status(uploads, feed.checks).filter("status = 'SUCCESS'").select("upload_id")
+    good = (upload_status(uploads, upload_checks(groups)).filter("status = 'SUCCESS'").select("upload_id")
             .join(uploads.select("upload_id", "uploaded_at"), "upload_id"))
     none = F.lit(None)
-    return feed.winners.join(good, "upload_id").select(
+    return key_winners(groups).join(good, "upload_id").select(
         F.col("uploaded_at").alias("_time"), F.lit(0).alias("_source"), F.col("upload_id").alias("_seq"),
         none.cast("long").alias("request_id"), none.cast("string").alias("action"),
         none.cast("long").alias("product_id"), F.lit("upsert").alias("kind"), F.lit(False).alias("rejected"),
         "key", "sku", "name", "description", none.cast("boolean").alias("active"),
-        F.lit(True).alias("sets_sku"), "upload_id")
+        F.lit(True).alias("sets_sku"), "upload_id", "line_no")

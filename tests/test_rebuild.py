@@ -63,6 +63,11 @@ def test_random_logs(spark, seed):
     assert {r.upload_id: (r.status, r.reason, r.total, r.updated, r.created) for r in got.report.collect()} == report
 
 
+def test_rebuild_writes_no_copy_of_the_feed(spark, sf0001):
+    tables = [spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("products", "uploads", "feed_rows", "product_requests")]
+    assert any("feed_rows.parquet" in f for f in rebuild_catalog(*tables).replay.catalog.inputFiles())
+
+
 def test_version_that_breaks_a_constraint_is_refused(spark):
     store = VersionedTable(spark, tempfile.mkdtemp(prefix="store-"), PRODUCTS)
     good = spark.createDataFrame([(1, "A", "a", None, True), (2, "B", "b", "", False)], PRODUCTS)
