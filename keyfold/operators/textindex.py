@@ -25,6 +25,8 @@ from keyfold.sources.tables import VersionedTable
 # Long pieces span words and so are rare.  Terms of wildcards alone use the empty piece,
 # which every row has.
 PIECE_LENGTHS = (8, 3, 1, 0)
+# Hash values that tell most unwanted pieces apart; at most so many are broadcast.
+BUCKETS = 1 << 23
 
 
 def contains_pattern(term: Column) -> Column:
@@ -57,6 +59,17 @@ def piece_index(df: DataFrame, lengths: list[int], columns: list[str] = SEARCH_C
     return df.select(F.explode(F.array_distinct(F.concat(*held))).alias("piece"), "id")
 
 
+def likely_pieces(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``index`` with a piece of ``wanted``, and a few others with an equal hash.
+
+    A text has many more pieces than any term asks for.  These are dropped where they are
+    made, as only hashes of the wanted pieces are sent to every task.
+    """
+    bucket = F.pmod(F.xxhash64("piece"), F.lit(BUCKETS)).alias("_bucket")
+    hashes = materialize(wanted.select(bucket).distinct())
+    return index.select("*", bucket).join(F.broadcast(hashes), "_bucket", "left_semi").drop("_bucket")
+
+
 def search_terms(df: DataFrame, terms: DataFrame, columns: list[str] = SEARCH_COLUMNS) -> DataFrame:
     """Every match of every term: term, id.
 
@@ -73,7 +86,8 @@ def search_terms(df: DataFrame, terms: DataFrame, columns: list[str] = SEARCH_CO
     needed = reduce(lambda rest, n: F.when(F.col("length") == n, F.flatten(F.transform("stretches", lambda s: pieces(s, n))) if n
                                            else pieces(F.lit(""), 0)).otherwise(rest), lengths, F.array().cast("array<string>"))
     needed = stretches.select("term", F.explode(F.array_distinct(needed)).alias("piece"))
-    index = materialize(piece_index(df, lengths, columns).join(needed.select("piece").distinct(), "piece", "left_semi"))
+    wanted = needed.select("piece").distinct()
+    index = materialize(likely_pieces(piece_index(df, lengths, columns), wanted).join(wanted, "piece", "left_semi"))
     frequency = index.groupBy("piece").agg(F.count(F.lit(1)).alias("rows"))
     # A piece that no row holds has frequency 0, comes first and rules its term out.
     rarest = (needed.join(frequency, "piece", "left")

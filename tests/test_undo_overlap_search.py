@@ -83,6 +83,16 @@ def test_terms_with_wildcards_find_what_a_single_search_finds(spark):
     assert got == want
 
 
+def test_unwanted_pieces_are_dropped_before_the_index_is_moved(spark):
+    products = spark.range(2000).select("id", F.concat(F.lit("lamp "), F.sha2(F.col("id").cast("string"), 256)).alias("name"))
+    index = textindex.piece_index(products, [8], ["name"])
+    wanted = index.filter("id = 7").select("piece").distinct()
+    kept = textindex.likely_pieces(index, wanted)
+    assert kept.join(wanted, "piece", "left_semi").count() == index.join(wanted, "piece", "left_semi").count()
+    assert kept.count() < index.count() / 20
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_index_follows_the_table(spark, sf001):
     store = catalog_store(spark, sf001)
     index = textindex.SearchIndex(store, tempfile.mkdtemp(prefix="index-"))
