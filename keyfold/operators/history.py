@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from keyfold.functions import catalog_key, is_blank, trim_edges
-from keyfold.operators.ids import materialize
+from keyfold.operators.ids import likely_rows, materialize
 from keyfold.operators.imports import arrival_order, run_imports
 from keyfold.operators.mutate import distinct_requests
 
@@ -64,10 +67,15 @@ def edits_lost_to_imports(catalog: DataFrame, uploads: DataFrame, feed_rows: Dat
         F.max(F.struct("request_id", "requested_at")).alias("edit"))
     edited = latest.join(catalog.select("id", catalog_key("sku").alias("key")), "id").select(
         "id", "key", "edit.request_id", "edit.requested_at")
-    records = run_imports(catalog, arrival_order(uploads), feed_rows).records.join(
-        uploads.select("upload_id", "uploaded_at"), "upload_id")
+    records = run_imports(catalog, arrival_order(uploads), feed_rows).records
+    # Keys and times tell which record overwrote an edit; only that record's texts are moved.
+    writes = records.select("upload_id", "line_no", "key").join(uploads.select("upload_id", "uploaded_at"), "upload_id")
     # A key has one edit, so each import's record meets at most one row.
-    later = materialize(edited).join(records, "key").filter(F.col("uploaded_at") > F.col("requested_at"))
-    first = later.groupBy("id", "request_id").agg(
-        F.min(F.struct("uploaded_at", "upload_id", "line_no", "name", "description")).alias("lost"))
-    return first.select("id", "request_id", "lost.upload_id", "lost.uploaded_at", "lost.name", "lost.description")
+    later = materialize(edited).join(writes, "key").filter(F.col("uploaded_at") > F.col("requested_at"))
+    first = materialize(later.groupBy("id", "request_id").agg(
+        F.min(F.struct("uploaded_at", "upload_id", "line_no", "key")).alias("lost")).select("id", "request_id", "lost.*"))
+    record = ["upload_id", "line_no", "key"]
+    texts = likely_rows(records, first, record).select(*[F.col(c).alias(f"_{c}") for c in record], "name", "description")
+    found = first.join(texts, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in record]))
+    return (found.groupBy("id", "request_id", "upload_id", "uploaded_at").agg(F.min(F.struct("name", "description")).alias("lost"))
+            .select("id", "request_id", "upload_id", "uploaded_at", "lost.name", "lost.description"))

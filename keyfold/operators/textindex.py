@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import catalog_key, trim_edges
 from keyfold.operators.feed import admitted_uploads
-from keyfold.operators.ids import materialize
+from keyfold.operators.ids import likely_rows, materialize
 from keyfold.operators.search import SEARCH_COLUMNS, search_text
 from keyfold.sources import hadoopfs
 from keyfold.sources.tables import VersionedTable
@@ -25,8 +25,6 @@ from keyfold.sources.tables import VersionedTable
 # Long pieces span words and so are rare.  Terms of wildcards alone use the empty piece,
 # which every row has.
 PIECE_LENGTHS = (8, 3, 1, 0)
-# Hash values that tell most unwanted pieces apart; at most so many are broadcast.
-BUCKETS = 1 << 23
 
 
 def contains_pattern(term: Column) -> Column:
@@ -65,9 +63,7 @@ def likely_pieces(index: DataFrame, wanted: DataFrame) -> DataFrame:
     A text has many more pieces than any term asks for.  These are dropped where they are
     made, as only hashes of the wanted pieces are sent to every task.
     """
-    bucket = F.pmod(F.xxhash64("piece"), F.lit(BUCKETS)).alias("_bucket")
-    hashes = materialize(wanted.select(bucket).distinct())
-    return index.select("*", bucket).join(F.broadcast(hashes), "_bucket", "left_semi").drop("_bucket")
+    return likely_rows(index, wanted, ["piece"])
 
 
 def search_terms(df: DataFrame, terms: DataFrame, columns: list[str] = SEARCH_COLUMNS) -> DataFrame:

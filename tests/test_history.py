@@ -90,6 +90,20 @@ def test_lost_edits_write_no_copy_of_the_feed(spark, sf0001):
     assert _reads_feed(P.edits_lost_to_imports(spark, sf0001))
 
 
+def test_lost_edits_drop_other_texts_where_the_feed_is_read(spark, sf0001):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as if all tables were large
+    try:
+        lost = P.edits_lost_to_imports(spark, sf0001)
+        joins = [line for line in lost._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+        assert any("BroadcastHashJoin" in j and "LeftSemi" in j for j in joins)
+        rows = sorted(lost.collect())
+    finally:
+        spark.conf.set(name, usual)
+    assert rows and rows == sorted(P.edits_lost_to_imports(spark, sf0001).collect())
+
+
 def test_products_with_equal_keys_have_histories_of_their_own(spark):
     products = spark.createDataFrame([(1, "A-1", "one", None, True), (2, "a-1", "two", None, False), (3, "B", "b", None, True)],
                                      "id long, sku string, name string, description string, active boolean")
